@@ -35,14 +35,15 @@ class Feature:
     stat: str
     window: int
     suffix: str = ""
+    value: str = "_x"
 
     @property
     def name(self) -> str:
         return f"{'_'.join(self.keys)}_{self.stat}{self.window}{self.suffix}"
 
 
-def full_grid(key_sets=DEMAND_KEY_SETS, stats=GRID_STATS, windows=GRID_WINDOWS, suffix: str = "") -> list[Feature]:
-    return [Feature(tuple(k), s, int(w), suffix) for k in key_sets for s in stats for w in windows]
+def full_grid(key_sets=DEMAND_KEY_SETS, stats=GRID_STATS, windows=GRID_WINDOWS, suffix: str = "", value: str = "_x") -> list[Feature]:
+    return [Feature(tuple(k), s, int(w), suffix, value) for k in key_sets for s in stats for w in windows]
 
 
 def _by_keys(features: Sequence[Feature]) -> dict[tuple[str, ...], list[Feature]]:
@@ -52,6 +53,13 @@ def _by_keys(features: Sequence[Feature]) -> dict[tuple[str, ...], list[Feature]
     return groups
 
 
+def _by_value(features: Sequence[Feature]) -> dict[str, list[Feature]]:
+    groups: dict[str, list[Feature]] = {}
+    for f in features:
+        groups.setdefault(f.value, []).append(f)
+    return groups
+
+
 def _namer(fs: Sequence[Feature]):
     names = {(f.stat, f.window): f.name for f in fs}
     return lambda stat, w: names.get((stat, w), f"_unused_{stat}{w}")
@@ -59,53 +67,64 @@ def _namer(fs: Sequence[Feature]):
 
 def history_features(
     rows: DataFrame,
-    value: str,
     features: Sequence[Feature],
     time: str = "week",
     until: int | None = None,
     series_keys: Sequence[str] = SERIES_KEYS,
 ) -> DataFrame:
-    """Add every requested rolling feature to history rows (columns: id, time, keys, value)."""
+    """Add every requested rolling feature to history rows (id, time, keys and value columns).
+
+    All series-key windows are added first so that Catalyst collapses them
+    into one Window operator: one exchange and one sort for every value,
+    statistic and window. Pooled key sets are reduced to (group, period)
+    tables and joined back.
+    """
     out = rows
-    wanted = []
+    pooled = []
     for keys, fs in _by_keys(features).items():
-        stats = sorted({f.stat for f in fs})
-        windows = sorted({f.window for f in fs})
-        name = _namer(fs)
-        if tuple(keys) == tuple(series_keys):
-            out = rolling_rows(out, value, keys, windows, stats, order=(time, "id"), name=name)
-        else:
-            table = pooled_period_table(rows, value, keys, windows, stats, time=time, until=until, name=name)
-            out = out.join(table.select(*keys, time, *[f.name for f in fs]), [*keys, time], "left")
-        wanted += [f.name for f in fs]
+        if tuple(keys) != tuple(series_keys):
+            pooled.append((keys, fs))
+            continue
+        for value, vfs in _by_value(fs).items():
+            stats = sorted({f.stat for f in vfs})
+            windows = sorted({f.window for f in vfs})
+            out = rolling_rows(out, value, keys, windows, stats, order=(time, "id"), name=_namer(vfs))
+    for keys, fs in pooled:
+        for value, vfs in _by_value(fs).items():
+            stats = sorted({f.stat for f in vfs})
+            windows = sorted({f.window for f in vfs})
+            table = pooled_period_table(rows, value, keys, windows, stats, time=time, until=until, name=_namer(vfs))
+            out = out.join(table.select(*keys, time, *[f.name for f in vfs]), [*keys, time], "left")
     return out
 
 
 def horizon_features(
     history_rows: DataFrame,
     horizon_rows: DataFrame,
-    value: str,
     features: Sequence[Feature],
     cutoffs: Sequence[int],
     time: str = "week",
 ) -> DataFrame:
     """Add frozen snapshot features to horizon rows tagged with ``cutoff``.
 
-    ``history_rows`` are all labelled rows; each fold sees those before its cutoff.
+    ``history_rows`` are all labelled rows; each fold sees those before its
+    cutoff. One grouped aggregate per key set covers every value column.
     """
     out = horizon_rows
     for keys, fs in _by_keys(features).items():
-        stats = sorted({f.stat for f in fs})
-        windows = sorted({f.window for f in fs})
-        snap = snapshot_table_by_cutoff(history_rows, value, keys, windows, stats, cutoffs, time=time, name=_namer(fs))
-        out = out.join(snap.select("cutoff", *keys, *[f.name for f in fs]), ["cutoff", *keys], "left")
+        tables = []
+        for value, vfs in _by_value(fs).items():
+            stats = sorted({f.stat for f in vfs})
+            windows = sorted({f.window for f in vfs})
+            tables.append((value, stats, windows, _namer(vfs), [f.name for f in vfs]))
+        snap = snapshot_table_by_cutoff(history_rows, tables, keys, cutoffs, time=time)
+        out = out.join(snap, ["cutoff", *keys], "left")
     return out
 
 
 def fold_grid(
     history_rows: DataFrame,
     horizon_rows: DataFrame,
-    value: str,
     features: Sequence[Feature],
     cutoffs: Sequence[int],
     time: str = "week",
@@ -118,9 +137,9 @@ def fold_grid(
     """
     names = [f.name for f in features]
     cs = sorted(int(c) for c in cutoffs)
-    hist = history_features(history_rows, value, features, time=time, until=max(cs) - 1)
+    hist = history_features(history_rows, features, time=time, until=max(cs) - 1)
     hist = hist.select("id", time, *names).withColumn("cutoff", F.explode(F.array(*[F.lit(c) for c in cs])))
     hist = hist.filter(F.col(time) < F.col("cutoff")).select("cutoff", "id", F.lit("history").alias("split"), *names)
-    hor = horizon_features(history_rows, horizon_rows, value, features, cs, time=time)
+    hor = horizon_features(history_rows, horizon_rows, features, cs, time=time)
     hor = hor.select("cutoff", "id", F.lit("horizon").alias("split"), *names)
     return hist.unionByName(hor)

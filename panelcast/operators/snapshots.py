@@ -84,31 +84,32 @@ def cutoff_anchor(history: DataFrame, cutoffs: Sequence[int], time: str = "week"
 
 def snapshot_table_by_cutoff(
     history: DataFrame,
-    value: str,
+    tables,
     keys: Sequence[str],
-    windows: Sequence[int],
-    stats: Sequence[str],
     cutoffs: Sequence[int],
     time: str = "week",
-    name: NameFn = _default_name,
 ) -> DataFrame:
     """One row per (cutoff, group): the snapshot each fold's horizon sees.
 
-    Each history row is copied to the cutoffs after it whose widest window
-    still reaches it, then all folds are reduced in one grouped aggregate.
+    ``tables`` lists ``(value, stats, windows, name, columns)`` for every
+    value column, so all of them share one grouped aggregate. Each history
+    row is copied to the cutoffs after it whose widest window still reaches
+    it, then all folds are reduced together.
     """
     keys = list(keys)
-    reach = int(max(windows))
+    reach = max(int(max(t[2])) for t in tables)
     cs = sorted(int(c) for c in cutoffs)
     copies = history.withColumn("cutoff", F.explode(F.array(*[F.lit(c) for c in cs])))
     copies = copies.filter(F.col(time) < F.col("cutoff"))
     m = cutoff_anchor(history, cs, time)
     copies = copies.withColumn("_anchor", m).filter(F.col(time) > F.col("_anchor") - F.lit(reach))
-    aggs = []
-    for w in windows:
-        inside = F.when(F.col(time) > F.col("_anchor") - F.lit(int(w)), F.col(value))
-        for s in stats:
-            aggs.append(group_stat(s, inside).alias(name(s, w)))
+    aggs, cols = [], []
+    for value, stats, windows, name, wanted in tables:
+        for w in windows:
+            inside = F.when(F.col(time) > F.col("_anchor") - F.lit(int(w)), F.col(value))
+            for s in stats:
+                if name(s, w) in wanted:
+                    aggs.append(group_stat(s, inside).alias(name(s, w)))
     return copies.groupBy("cutoff", *keys).agg(*aggs)
 
 

@@ -254,10 +254,10 @@ def price_change_table(inputs: PanelInputs, cutoffs: Sequence[int]) -> DataFrame
     horizon rows.
     """
     diff = _all_facts(inputs).select("id", series_diff("base_price", SERIES).alias("_diff"))
-    feature = [Feature(SERIES_KEYS, "mean", 120, "_p")]
-    rows = inputs.history.withColumn("_x", log_value("checkout_price"))
-    horizon = fold_horizon(inputs, cutoffs).withColumn("_x", F.lit(None).cast("double"))
-    grid = fold_grid(rows, horizon, "_x", feature, cutoffs)
+    feature = [Feature(SERIES_KEYS, "mean", 120, "_p", "_xp")]
+    rows = inputs.history.withColumn("_xp", log_value("checkout_price"))
+    horizon = fold_horizon(inputs, cutoffs)
+    grid = fold_grid(rows, horizon, feature, cutoffs)
     out = grid.join(diff, "id", "left")
     return out.select("cutoff", "id", safe_ratio("_diff", feature[0].name).alias("price_diff"))
 
@@ -270,20 +270,28 @@ def scaled_price_change(spark, data_dir, cutoff: int = FINAL_CUTOFF):
 
 # ---------------------------------------------------------------- feature grids
 
-DEMAND_FEATURES = full_grid(DEMAND_KEY_SETS, GRID_STATS, GRID_WINDOWS)
-PRICE_FEATURES = full_grid(PRICE_KEY_SETS, GRID_STATS, GRID_WINDOWS, suffix="_price")
+DEMAND_FEATURES = full_grid(DEMAND_KEY_SETS, GRID_STATS, GRID_WINDOWS, value="_x_orders")
+PRICE_FEATURES = full_grid(PRICE_KEY_SETS, GRID_STATS, GRID_WINDOWS, suffix="_price", value="_x_price")
 
 
-def demand_grid(inputs: PanelInputs, cutoffs: Sequence[int], features=DEMAND_FEATURES) -> DataFrame:
-    rows = with_keys(inputs, inputs.history).withColumn("_x", log_value("num_orders"))
+def keyed_history(inputs: PanelInputs) -> DataFrame:
+    """Labelled rows with the pooled keys and both log-scale values."""
+    rows = with_keys(inputs, inputs.history)
+    return rows.withColumns({"_x_orders": log_value("num_orders"), "_x_price": log_value("checkout_price")})
+
+
+def feature_grid(inputs: PanelInputs, cutoffs: Sequence[int], features) -> DataFrame:
+    """Any mix of demand and price features for the folds at ``cutoffs``."""
     horizon = with_keys(inputs, fold_horizon(inputs, cutoffs))
-    return fold_grid(rows, horizon, "_x", features, cutoffs)
+    return fold_grid(keyed_history(inputs), horizon, features, cutoffs)
+
+
+def demand_grid(inputs: PanelInputs, cutoffs: Sequence[int], features=DEMAND_FEATURES) -> DataFrame:
+    return feature_grid(inputs, cutoffs, features)
 
 
 def price_grid(inputs: PanelInputs, cutoffs: Sequence[int], features=PRICE_FEATURES) -> DataFrame:
-    rows = with_keys(inputs, inputs.history).withColumn("_x", log_value("checkout_price"))
-    horizon = with_keys(inputs, fold_horizon(inputs, cutoffs))
-    return fold_grid(rows, horizon, "_x", features, cutoffs)
+    return feature_grid(inputs, cutoffs, features)
 
 
 def demand_feature_grid(spark, data_dir, cutoff: int = FINAL_CUTOFF):
@@ -432,29 +440,44 @@ WITH {FACTS_CTE_SQL}
 SELECT id, ln(1 + num_orders) AS log_orders, ln(1 + checkout_price) AS log_checkout FROM history
 """
 
-DEMAND_PRICE_RATIO_SQL = f"""
-WITH {FACTS_CTE_SQL}, h AS (SELECT * FROM history WHERE week < 146),
+def _horizon_rows_sql(cutoff: int) -> str:
+    if cutoff >= FINAL_CUTOFF:
+        return "SELECT * FROM horizon"
+    return f"SELECT * EXCLUDE (num_orders) FROM history WHERE week >= {cutoff}"
+
+
+def demand_price_ratio_sql(cutoff: int = FINAL_CUTOFF) -> str:
+    return f"""
+WITH {FACTS_CTE_SQL}, h AS (SELECT * FROM history WHERE week < {cutoff}),
 l AS ({_LAST_ORDERS_SQL}),
 u AS (SELECT id, base_price, lag(num_orders) OVER ({_SERIES_WINDOW}) AS last_order FROM h
       UNION ALL
-      SELECT z.id, z.base_price, l.last_orders FROM horizon z LEFT JOIN l USING (center_id, meal_id))
+      SELECT z.id, z.base_price, l.last_orders FROM ({_horizon_rows_sql(cutoff)}) z LEFT JOIN l USING (center_id, meal_id))
 SELECT id, last_order, CASE WHEN base_price = 0 THEN NULL ELSE last_order / base_price END AS disc_rat FROM u
 """
 
-SCALED_PRICE_CHANGE_SQL = f"""
+
+DEMAND_PRICE_RATIO_SQL = demand_price_ratio_sql()
+
+
+def scaled_price_change_sql(cutoff: int = FINAL_CUTOFF) -> str:
+    return f"""
 WITH {FACTS_CTE_SQL},
 f AS ({_ALL_FACTS_SQL}),
 d AS (SELECT id, base_price - lag(base_price) OVER ({_SERIES_WINDOW}) AS diff FROM f),
-h AS (SELECT *, ln(1 + checkout_price) AS xp FROM history WHERE week < 146),
+h AS (SELECT *, ln(1 + checkout_price) AS xp FROM history WHERE week < {cutoff}),
 a AS (SELECT max(week) AS m FROM h),
 sp AS (SELECT center_id, meal_id, avg(xp) AS p FROM h, a WHERE week > m - 120 GROUP BY center_id, meal_id),
 u AS (SELECT id, avg(xp) OVER ({_SERIES_WINDOW} ROWS BETWEEN 120 PRECEDING AND 1 PRECEDING) AS p FROM h
       UNION ALL
-      SELECT z.id, sp.p FROM horizon z LEFT JOIN sp USING (center_id, meal_id))
+      SELECT z.id, sp.p FROM ({_horizon_rows_sql(cutoff)}) z LEFT JOIN sp USING (center_id, meal_id))
 SELECT u.id, CASE WHEN u.p = 0 THEN NULL ELSE d.diff / u.p END AS price_diff FROM u JOIN d USING (id)
 """
 
 
+SCALED_PRICE_CHANGE_SQL = scaled_price_change_sql()
+
+
 def grid_sql(value_expr: str, key_sets, suffix: str, cutoff: int = FINAL_CUTOFF) -> str:
     """DuckDB SQL of a feature grid at one cutoff: rolling for history rows, frozen for horizon rows."""
     hist_cols, snaps, hor_cols = [], [], []
@@ -478,9 +501,7 @@ def grid_sql(value_expr: str, key_sets, suffix: str, cutoff: int = FINAL_CUTOFF)
             + f" GROUP BY {', '.join(keys)})"
         )
     joins = " ".join(f"LEFT JOIN s_{'_'.join(k)} USING ({', '.join(k)})" for k in key_sets)
-    horizon_rows = (
-        "SELECT * FROM horizon" if cutoff >= FINAL_CUTOFF else f"SELECT * EXCLUDE (num_orders) FROM history WHERE week >= {cutoff}"
-    )
+    horizon_rows = _horizon_rows_sql(cutoff)
     return f"""
 WITH {FACTS_CTE_SQL},
 keyed AS (SELECT f.*, m.category, c.city_code FROM history f LEFT JOIN meal_info m USING (meal_id) LEFT JOIN center_info c USING (center_id)),
