@@ -80,10 +80,14 @@ def csv_candidates(csv_records: DataFrame) -> DataFrame:
 def upsert_latest(current: DataFrame, candidates: DataFrame) -> DataFrame:
     """Upsert by id: the latest arrival wins; on equal times a CSV record beats a table row,
     then the larger file name, then the larger line number. Deterministic, hence idempotent."""
+    return best_per_id(current.unionByName(candidates))
+
+
+def best_per_id(candidates: DataFrame) -> DataFrame:
+    """The winning candidate of every id under the upsert order of ``upsert_latest``."""
     order = [F.col("arrived_at").desc(), F.col("_priority").desc(), F.col("_file").desc_nulls_last(), F.col("_line").desc_nulls_last()]
     w = Window.partitionBy("id").orderBy(*order)
-    both = current.unionByName(candidates)
-    best = both.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    best = candidates.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
     return best.withColumns({c: nan_to_null(c) for c in ("checkout_price", "base_price")})
 
 

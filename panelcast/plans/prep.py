@@ -300,3 +300,18 @@ def csv_fold_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folds.write.mode("overwrite").partitionBy("cutoff", "split").option("header", True).csv(path)
     back = spark.read.option("header", True).option("enforceSchema", False).schema(CSV_PANEL_SCHEMA).csv(path)
     return back.select("cutoff", *[c for c in PANEL_COLUMNS if c != "split"], "split")
+
+
+def _csv_sink_sql() -> str:
+    columns = ", ".join(c for c in PANEL_COLUMNS if c != "split")
+    return f"""
+SELECT CAST(v.c AS INTEGER) AS cutoff, {columns},
+       CASE WHEN p.week < v.c THEN 'history' ELSE 'horizon' END AS split
+FROM ({PREPARE_PANEL_SQL}) p
+JOIN (VALUES (110), (120), (130), (146)) v(c)
+  ON v.c = 146 OR p.id IN (SELECT id FROM weekly_demand)
+"""
+
+
+# Every fold's prepared rows: past folds over labelled facts, the final fold over both.
+CSV_SINK_SQL = _csv_sink_sql()
