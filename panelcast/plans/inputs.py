@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import prepare_session
+from ..session import new_work_dir, prepare_session
 from ..sources.tables import FACT_COLUMNS, load_history, load_horizon, read_table
 
 
@@ -24,11 +24,27 @@ class PanelInputs:
     centers: DataFrame
 
 
-def load_inputs(spark: SparkSession, data_dir: str) -> PanelInputs:
+def load_inputs(spark: SparkSession, data_dir: str, materialize: bool = True) -> PanelInputs:
+    """The four inputs of a job; history and horizon facts written once and read back.
+
+    Reducing the delivered rows to one version per id is a shuffle on id.
+    A job reads the facts in many branches (every key set, window and fold),
+    so the reduced facts are written once under the checkpoint folder and
+    every branch scans that table, with its filters and column pruning pushed
+    into the scan, instead of repeating the shuffle.
+    """
     prepare_session(spark)
+    history = load_history(spark, data_dir).select(*FACT_COLUMNS)
+    horizon = load_horizon(spark, data_dir).select(*FACT_COLUMNS[:-1])
+    if materialize:
+        root = new_work_dir(spark, "facts")
+        history.write.mode("overwrite").parquet(f"{root}/history")
+        horizon.write.mode("overwrite").parquet(f"{root}/horizon")
+        history = spark.read.schema(history.schema).parquet(f"{root}/history")
+        horizon = spark.read.schema(horizon.schema).parquet(f"{root}/horizon")
     return PanelInputs(
-        history=load_history(spark, data_dir).select(*FACT_COLUMNS),
-        horizon=load_horizon(spark, data_dir).select(*FACT_COLUMNS[:-1]),
+        history=history,
+        horizon=horizon,
         meals=read_table(spark, data_dir, "meal_info"),
         centers=read_table(spark, data_dir, "center_info"),
     )
