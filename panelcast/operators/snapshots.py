@@ -73,13 +73,16 @@ def snapshot_table(
     return recent.groupBy(*keys).agg(*aggs)
 
 
-def cutoff_anchor(history: DataFrame, cutoffs: Sequence[int], time: str = "week", cutoff_col: str = "cutoff") -> Column:
-    """CASE over cutoffs of ``max(time)`` among history rows before each cutoff (scalar subqueries)."""
-    expr = None
-    for c in cutoffs:
-        m = history.filter(F.col(time) < F.lit(int(c))).agg(F.max(time)).scalar()
-        expr = F.when(F.col(cutoff_col) == F.lit(int(c)), m) if expr is None else expr.when(F.col(cutoff_col) == F.lit(int(c)), m)
-    return expr
+def cutoff_anchors(history: DataFrame, cutoffs: Sequence[int], time: str = "week", cutoff_col: str = "cutoff") -> DataFrame:
+    """``(cutoff, _anchor)``: the latest history period before each cutoff.
+
+    One pass reduces the history to its distinct periods (combined map-side),
+    and the result has at most one row per cutoff, so it is broadcast.
+    """
+    cs = F.array(*[F.lit(int(c)) for c in cutoffs])
+    periods = history.select(time).distinct()
+    pairs = periods.withColumn(cutoff_col, F.explode(cs)).filter(F.col(time) < F.col(cutoff_col))
+    return F.broadcast(pairs.groupBy(cutoff_col).agg(F.max(time).alias("_anchor")))
 
 
 def snapshot_table_by_cutoff(
@@ -101,8 +104,7 @@ def snapshot_table_by_cutoff(
     cs = sorted(int(c) for c in cutoffs)
     copies = history.withColumn("cutoff", F.explode(F.array(*[F.lit(c) for c in cs])))
     copies = copies.filter(F.col(time) < F.col("cutoff"))
-    m = cutoff_anchor(history, cs, time)
-    copies = copies.withColumn("_anchor", m).filter(F.col(time) > F.col("_anchor") - F.lit(reach))
+    copies = copies.join(cutoff_anchors(history, cs, time), "cutoff").filter(F.col(time) > F.col("_anchor") - F.lit(reach))
     aggs, cols = [], []
     for value, stats, windows, name, wanted in tables:
         for w in windows:
