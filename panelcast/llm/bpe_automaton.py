@@ -15,6 +15,7 @@ does; decoding emits the labels of the arcs.
 from __future__ import annotations
 
 import json
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from .tables import read
 
 # How byte-level BPE splits a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -46,7 +47,9 @@ class TokenAutomaton:
         as_bytes = lambda token: bytes(letters[c] for c in token)
         vocab = {as_bytes(t): i for t, i in spec["model"]["vocab"].items()}
         self.vocab = vocab
-        self.longest = max(map(len, vocab))
+        self.longest: dict[bytes, int] = {}  # longest token that starts with these three bytes
+        for t in vocab:
+            self.longest[t[:3]] = max(len(t), self.longest.get(t[:3], 0))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.labels = {i: t for t, i in vocab.items()} | {i: t.encode() for t, i in self.special.items()}
         self._special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
@@ -81,20 +84,20 @@ class TokenAutomaton:
         return True
 
     def encode_word(self, word: bytes) -> list[int]:
-        vocab, arcs, n = self.vocab, self._arcs, len(word)
-        if (whole := vocab.get(word)) is not None:
+        vocab, arcs, longest, behind, n = self.vocab.get, self._arcs, self.longest.get, self.behind, len(word)
+        if (whole := vocab(word)) is not None:
             return [whole]
         out: list[int] = []
         sizes: list[int] = []
         blocked: set[int] = set()
-        at, size = 0, min(n, self.longest)
+        at, state, size = 0, 0, min(n, longest(word[:3], 2))
         while at < n:
             while size:
-                token = vocab.get(word[at : at + size])
+                token = vocab(word[at : at + size])
                 if token is not None and at + size not in blocked:
-                    if not out:
+                    if not state:
                         break
-                    pair = (self.behind[out[-1]], token)
+                    pair = (state, token)
                     if (known := arcs.get(pair)) is None:
                         if len(arcs) > CACHED_WORDS:
                             arcs.clear()
@@ -106,18 +109,20 @@ class TokenAutomaton:
                 out.append(token)
                 sizes.append(size)
                 at += size
-                size = min(n - at, self.longest)
+                state = behind[token]
+                size = min(n - at, longest(word[at : at + 3], 2))
             else:
                 blocked.add(at)
                 out.pop()
                 size = sizes.pop()
                 at -= size
+                state = behind[out[-1]] if out else 0
                 size -= 1
         return out
 
     def _piece(self, piece: str) -> bytes:
         ids = [i for word in self._words.findall(piece) for i in self.encode_word(word.encode())]
-        return np.array(ids, "<i4").tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text, as int32. Special tokens that it spells out become their ids."""
