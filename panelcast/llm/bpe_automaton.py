@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import read
+from .tables import read, tokenizer_file
 
 # How byte-level BPE splits a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -208,8 +208,9 @@ def decode_tokens(rows: DataFrame, tokenizer_path: str, ids_column: str = "token
     return rows.mapInArrow(decode, schema)
 
 
-def document_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str) -> DataFrame:
+def document_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Token count of each document of ``documents``, and digests of its ids and of the text decoded from them."""
+    tokenizer_path = tokenizer_path or tokenizer_file("byte_bpe_50k.json")
     docs = encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_path).drop("text")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decode_tokens(docs, tokenizer_path).select(

@@ -15,7 +15,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
@@ -91,27 +91,46 @@ def open_ledger(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
-def scan_versions(docs: DataFrame, ledger_path: str, id_column: str = "doc_id", text_column: str = "text", rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
-    """Scan what the ledger at ``ledger_path`` lacks, add it there, and return the findings of every row of ``docs``.
+def _addressed(text: Column) -> Column:
+    return F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256)
+
+
+def find_secrets(docs: DataFrame, ledger_path: str, id_column: str = "doc_id", text_column: str = "text", rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger at ``ledger_path`` lacks, add it there, and return (blob, spans) of each blob in it that has findings.
 
-    Gives one row per row of ``docs``: its id and ``spans``, an array of (start, kind
-    position, kind, end) in that order, in code points with the end exclusive. A null
-    text counts as empty and has no spans; rows without an id are scanned too. Other
-    columns are not read. Each run writes its own part of the ledger, so a run that
-    failed half-way leaves nothing that a later one would trust.
+    ``spans`` is an array of (start, nth rule, kind, end) in that order, in code points with
+    the end exclusive. Each run writes its own part of the ledger, so a run that failed
+    half-way leaves nothing that a later one would trust.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("blob", F.sha2("text", 256))
-    ledger = open_ledger(spark, ledger_path)
-    scan_unseen(texts, ledger, rules).write.parquet(f"{ledger_path}/run={uuid.uuid4().hex}")
+    texts = texts.withColumn("blob", _addressed(F.col("text")))
+    scan_unseen(texts, open_ledger(docs.sparkSession, ledger_path), rules).write.parquet(f"{ledger_path}/run={uuid.uuid4().hex}")
     order = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)])
     versions = F.create_map(*[F.lit(x) for r in rules for x in (r.kind, r.version)])
-    known = open_ledger(spark, ledger_path).filter(F.col("version") == F.element_at(versions, F.col("kind"))).filter(F.size("spans") > 0)
+    known = open_ledger(docs.sparkSession, ledger_path).filter(F.col("version") == F.element_at(versions, F.col("kind"))).filter(F.size("spans") > 0)
     spans = known.select("blob", "kind", F.explode("spans").alias("span")).distinct()
-    spans = spans.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("span.start", F.element_at(order, F.col("kind")).alias("nth"), "kind", "span.end"))).alias("spans"))
+    return spans.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("span.start", F.element_at(order, F.col("kind")).alias("nth"), "kind", "span.end"))).alias("spans"))
+
+
+def scan_versions(docs: DataFrame, ledger_path: str, id_column: str = "doc_id", text_column: str = "text", rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """The findings of every row of ``docs``: its id and ``spans``, as from ``find_secrets``.
+
+    A null text counts as empty and has no spans; rows without an id are scanned too, and
+    repeated rows each give a row. Other columns are not read.
+    """
+    found = find_secrets(docs, ledger_path, id_column, text_column, rules)
     none = F.array().cast("array<struct<start:bigint,nth:int,kind:string,end:bigint>>")
-    return texts.select("id", "blob").join(spans, "blob", "left").select(F.col("id").alias(id_column), F.coalesce("spans", none).alias("spans"))
+    rows = docs.select(F.col(id_column).alias("id"), _addressed(F.col(text_column)).alias("blob")).join(found, "blob", "left")
+    return rows.select(F.col("id").alias(id_column), F.coalesce("spans", none).alias("spans"))
+
+
+def redact_documents(docs: DataFrame, ledger_path: str, rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced, and ``n_chars``, if there, counted again. All rows and columns stay."""
+    found = find_secrets(docs, ledger_path, rules=rules)
+    held = docs.select(F.struct("*").alias("row")).withColumn("blob", _addressed(F.col("row.text"))).join(found, "blob", "left")
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(redact(F.col("row.text"), F.col("spans")))
+    made = {"text": text, "n_chars": F.when(F.col("spans").isNull(), F.col("row.n_chars")).otherwise(F.length(text).cast("long"))} if "n_chars" in docs.columns else {"text": text}
+    return held.select(*[made.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def redact(text, spans, mark: str = "[secret]"):

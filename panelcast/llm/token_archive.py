@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from ..session import new_work_dir
 from .bpe_automaton import byte_letters
-from .tables import read
+from .tables import read, tokenizer_file
 
 SHARD_IDS = 2_000_000
 CACHED_WORDS = 500_000
@@ -226,8 +226,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return rows.mapInArrow(unpack, f"doc_id {kind}, start bigint, n_tokens bigint, token_ids binary")
 
 
-def archived_documents(spark: SparkSession, data_dir: str, tokenizer_path: str) -> DataFrame:
+def archived_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Write the ids of all ``documents``, read them back, and give place, length and checksum of each document."""
+    tokenizer_path = tokenizer_path or tokenizer_file("word_bpe_49k.json")
     path = f"{new_work_dir(spark, 'token-archive')}/shards"
     write_archive(read(spark, data_dir, "documents"), path, tokenizer_path)
     return read_archive(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from .bpe_automaton import WORD_PATTERN
-from .tables import read
+from .tables import read, tokenizer_file
 
 Section = tuple[str, int, int]
 _ENCODERS: dict[int, tuple[tiktoken.Encoding, np.ndarray]] = {}
@@ -116,6 +116,7 @@ def section_tokens(docs: DataFrame, ranks_path: str, sections: Callable[[str], l
     return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, section int, kind string, start int, end int, n_tokens bigint")
 
 
-def document_sections(spark: SparkSession, data_dir: str, ranks_path: str) -> DataFrame:
+def document_sections(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Tokens of every line of ``documents``."""
+    ranks_path = ranks_path or tokenizer_file("byte_bpe_50k.tiktoken")
     return section_tokens(read(spark, data_dir, "documents"), ranks_path)
