@@ -13,9 +13,10 @@ finds all such groups without comparing unlike sets:
   which the two differ, when that is less work than counting anew.
 
 Parts rather than single elements keep the lists short without counting every
-n-gram of the corpus first, and a passage shared by many unlike texts fills no part
-alone. A part may be empty in unlike sets too; positions in excess of those that may
-differ make up for it, so only sets with more empty parts than that list them.
+n-gram of the corpus first, and a passage shared by many unlike texts seldom fills a
+part alone. Parts of one element or none say little. There are more positions than may
+differ, by a spare number; a set with no more thin parts than that leaves them out, as
+some fuller part must then be equal too. Other sets list all.
 """
 
 from __future__ import annotations
@@ -78,17 +79,19 @@ def part_names(elements: np.ndarray, percent: int) -> np.ndarray:
         apart = _differing(largest, percent)
         if not apart:
             break  # only copies are linked here, and those are one set already
-        spare = 3 + apart // 16
+        spare = 3 + apart // 8
         parts = apart + 1 + spare
         place = (_mixed(elements + MIX) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(place, kind="stable")
         counts = np.bincount(place, minlength=parts)
         full = np.flatnonzero(counts)
         content = np.add.reduceat(_mixed(elements[order]), (np.cumsum(counts) - counts)[full])
-        at = full
-        if parts - len(full) > spare:
+        at, thin = full, counts[full] < 2
+        if parts - len(full) + thin.sum() > spare:
             empty = np.flatnonzero(counts == 0)
             at, content = np.concatenate((full, empty)), np.concatenate((content, np.zeros(len(empty), np.uint64)))
+        else:
+            at, content = full[~thin], content[~thin]
         names.append(_mixed(_mixed(content + np.uint64(level)) + at.astype(np.uint64)))
     return np.concatenate(names).view(np.int64)
 
@@ -205,6 +208,7 @@ def _linked_sets(rows: DataFrame, sizes: DataFrame, groups: DataFrame, words: in
     members = sizes.groupBy("key").agg(F.min("id").alias("member"), F.max("n_shingles").alias("n")).join(groups.withColumnRenamed("node", "key"), "key")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
     members = members.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    members = members.hint("shuffle_hash")  # grows with the corpus, so it is never broadcast
     texts = rows.join(members, F.col("id").eqNullSafe(F.col("member"))).select("component", "blocks", "block", "text", "key")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     paired = texts.select("component", "block", "text", "key", other)
