@@ -13,10 +13,9 @@ finds all such groups without comparing unlike sets:
   which the two differ, when that is less work than counting anew.
 
 Parts rather than single elements keep the lists short without counting every
-n-gram of the corpus first, and a passage shared by many unlike texts seldom fills a
-part alone. Parts of one element or none say little. There are more positions than may
-differ, by a spare number; a set with no more thin parts than that leaves them out, as
-some fuller part must then be equal too. Other sets list all.
+n-gram of the corpus first. There are more positions than may differ, by a spare
+number, so linked sets are equal in more parts than that. A set that shares fewer of its
+lists with others, as when it only has a passage in common with them, is left out.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .tables import read, stored
 
+MOST_ASKED = 4096
 SIZE_CLASS = 1.5  # ratio of the largest to the smallest size in a class
 BLOCK_ELEMENTS = 400_000  # elements of the sets that one task compares with as many others
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -68,9 +68,13 @@ def _differing(size: float, percent: int) -> int:
     return int(size * (100 - percent) / percent + 1e-9)
 
 
-def part_names(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Names of the index lists that hold this set: those of its own size class, and of smaller classes while a linked set can lie there."""
-    size, names = len(elements), [np.zeros(0, np.uint64)]
+def part_names(elements: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the index lists that hold this set: those of its own size class, and of smaller classes while a linked set can lie there.
+
+    With each name comes the size class and how many of its lists in that class the set
+    shares with any set that it is linked with, as one number.
+    """
+    size, names, asks = len(elements), [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
     own = int(np.log(size) / np.log(SIZE_CLASS) + 1e-9)
     for level in range(own, -1, -1):
         largest = int(np.ceil(SIZE_CLASS ** (level + 1)))
@@ -79,40 +83,51 @@ def part_names(elements: np.ndarray, percent: int) -> np.ndarray:
         apart = _differing(largest, percent)
         if not apart:
             break  # only copies are linked here, and those are one set already
-        spare = 3 + apart // 8
+        spare = 4 + apart // 4
         parts = apart + 1 + spare
         place = (_mixed(elements + MIX) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(place, kind="stable")
         counts = np.bincount(place, minlength=parts)
-        full = np.flatnonzero(counts)
+        at = full = np.flatnonzero(counts)
         content = np.add.reduceat(_mixed(elements[order]), (np.cumsum(counts) - counts)[full])
-        at, thin = full, counts[full] < 2
-        if parts - len(full) + thin.sum() > spare:
+        agree = spare + 1 - (parts - len(full))
+        if agree < 1:
             empty = np.flatnonzero(counts == 0)
-            at, content = np.concatenate((full, empty)), np.concatenate((content, np.zeros(len(empty), np.uint64)))
-        else:
-            at, content = full[~thin], content[~thin]
+            at, content, agree = np.concatenate((full, empty)), np.concatenate((content, np.zeros(len(empty), np.uint64))), 1
         names.append(_mixed(_mixed(content + np.uint64(level)) + at.astype(np.uint64)))
-    return np.concatenate(names).view(np.int64)
+        asks.append(np.full(len(at), level * MOST_ASKED + min(agree, MOST_ASKED - 1), np.int32))
+    return np.concatenate(names).view(np.int64), np.concatenate(asks)
 
 
 def _index_lists(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(part, set) of every set in ``docs`` (id, text)."""
+    """(part, key, ask) of every set in ``docs`` (id, text)."""
+
+    columns = ["part", "key", "ask"]
 
     def name(batches):
         for batch in batches:
-            parts, keys = [], []
+            held = []
             for text in batch.column(0).to_pylist():
                 if len(elements := shingles(text, words)):
-                    parts.append(part_names(elements, percent))
-                    keys.append(np.full(len(parts[-1]), set_key(elements), np.int64))
-                if len(parts) >= 500:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts)), pa.array(np.concatenate(keys))], ["part", "key"])
-                    parts, keys = [], []
-            if parts:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts)), pa.array(np.concatenate(keys))], ["part", "key"])
+                    parts, asks = part_names(elements, percent)
+                    held.append((parts, np.full(len(parts), set_key(elements), np.int64), asks))
+                if len(held) >= 500:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], columns)
+                    held = []
+            if held:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], columns)
+
+    return docs.select("text").mapInArrow(name, "part bigint, key bigint, ask int")
+
 
-    return docs.select("text").mapInArrow(name, "part bigint, key bigint")
+def _candidate_links(lists: DataFrame) -> DataFrame:
+    """(a, b): links that join all sets of a list, for lists of sets that share enough of theirs."""
+    in_list = Window.partitionBy("part")
+    lead = F.first_value("key").over(in_list.orderBy("key"))
+    shared = lists.withColumn("least", F.min("key").over(in_list)).withColumn("most", F.max("key").over(in_list)).filter("least != most")
+    shared = stored(shared.select("part", "key", "ask").distinct(), "shared-lists")
+    enough = shared.groupBy("key", "ask").count().filter(F.col("count") >= F.col("ask") % MOST_ASKED).select("key", "ask")
+    return shared.join(enough, ["key", "ask"]).select(F.col("key").alias("a"), lead.alias("b")).filter("a != b").distinct()
 
 
 def _sizes(docs: DataFrame, words: int) -> DataFrame:
@@ -188,9 +203,7 @@ def link_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     sizes = stored(_sizes(rows, words), "set-sizes")
-    first = F.first_value("key").over(Window.partitionBy("part").orderBy("key"))
-    near = _index_lists(rows, words, percent).select("key", first.alias("lead")).filter("key != lead").distinct()
-    groups = stored(connected_components(near.select(F.col("key").alias("a"), F.col("lead").alias("b"))), "candidate-groups")
+    groups = stored(connected_components(_candidate_links(_index_lists(rows, words, percent))), "candidate-groups")
     links = _linked_sets(rows, sizes, groups, words, percent)
     joined = connected_components(links).withColumnRenamed("node", "key")
     named = sizes.join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
