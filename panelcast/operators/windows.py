@@ -53,7 +53,7 @@ def frame_stat(stat: str, value: str, frame: Window) -> Column:
     if stat == "mean":
         return F.avg(x).over(frame)
     if stat == "median":
-        return median_of_sorted(F.array_sort(F.collect_list(x).over(frame)))
+        return median_of_sorted(F.sort_array(F.collect_list(x).over(frame)))
     if stat == "std":
         return F.stddev_samp(x).over(frame)
     if stat == "min":
