@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-CATEGORICAL_COLUMNS = ("category", "cuisine", "city_code", "region_code", "center_type")
+MEAL_ATTRIBUTES = ("category", "cuisine")
+CENTER_ATTRIBUTES = ("city_code", "region_code", "center_type")
+CATEGORICAL_COLUMNS = MEAL_ATTRIBUTES + CENTER_ATTRIBUTES
 
 _NUMERIC = (T.IntegerType, T.LongType, T.ShortType, T.ByteType)
 
@@ -63,12 +65,6 @@ def apply_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str] = CATEGO
     return out
 
 
-def label_encode(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS):
-    """Fit on ``df`` and apply: returns (encoded frame, dictionary)."""
-    codes = fit_codes(df, columns)
-    return apply_codes(df, codes, columns), codes
-
-
 def dense_rank_codes(df: DataFrame, column: str, code_name: str | None = None) -> DataFrame:
     """Dictionary ``(column, code)`` numbering the distinct non-null values of one column in ascending order.
 

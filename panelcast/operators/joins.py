@@ -1,37 +1,15 @@
-"""Join helpers: dimension enrichment, keyed lookups and size-checked broadcasts."""
+"""Joining facts to their dimensions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A side is broadcast only when a count proves it is at most this many rows;
-# larger sides go through a shuffle join that Catalyst and AQE plan.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
-
-    The count runs a job on the small side only. Past the limit the frame is
-    returned unchanged, so the join falls back to a shuffle join (and AQE may
-    still convert it at run time from measured sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 def enrich_dimensions(facts: DataFrame, meals: DataFrame, centers: DataFrame) -> DataFrame:
     """Left-join facts to the meal and center dimensions; facts without a dimension row stay.
 
-    Dimension keys are unique, so every fact row appears exactly once.
+    Dimension keys are unique, so every fact row appears exactly once. No broadcast is
+    forced: Spark broadcasts a dimension only while its bytes are under the session's
+    threshold, and shuffles otherwise.
     """
-    out = facts.join(broadcast_if_small(meals), "meal_id", "left")
-    out = out.join(broadcast_if_small(centers), "center_id", "left")
-    return out
-
-
-def lookup(df: DataFrame, table: DataFrame, keys, how: str = "left") -> DataFrame:
-    """Map ``keys`` through a unique-keyed lookup table; NULL on a miss."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.join(table, keys, how)
+    return facts.join(meals, "meal_id", "left").join(centers, "center_id", "left")

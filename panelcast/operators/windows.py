@@ -42,12 +42,6 @@ def median_of_sorted(arr: Column) -> Column:
     return F.when(n > 0, (lo + hi) / 2)
 
 
-def lower_median_of_sorted(arr: Column) -> Column:
-    """The element of rank ceil(n / 2) of an ascending array: a median that is one of the values."""
-    n = F.size(arr)
-    return F.when(n > 0, F.get(arr, F.floor((n - 1) / 2).cast("int")))
-
-
 def frame_stat(stat: str, value: str, frame: Window) -> Column:
     x = F.col(value)
     if stat == "mean":
@@ -91,7 +85,27 @@ def rolling_rows(
 
 
 def _period_summary(df: DataFrame, value: str, keys: Sequence[str], time: str) -> DataFrame:
-    return df.groupBy(*keys, time).agg(F.sum(value).alias("_sum"), F.count(value).alias("_n"))
+    x = F.col(value)
+    return df.groupBy(*keys, time).agg(
+        F.sum(x).alias("_sum"), F.count(x).alias("_n"), F.sum(x * x).alias("_squares"), F.min(x).alias("_min"), F.max(x).alias("_max")
+    )
+
+
+def _pooled_stat(stat: str, frame: Window) -> Column:
+    """A statistic of all values in a frame of period summaries."""
+    n, total = F.sum("_n").over(frame).cast("double"), F.sum("_sum").over(frame)
+    low, high = F.min("_min").over(frame), F.max("_max").over(frame)
+    if stat == "mean":
+        return F.try_divide(total, n)
+    if stat == "min":
+        return low
+    if stat == "max":
+        return high
+    if stat == "std":
+        variance = F.try_divide(F.sum("_squares").over(frame) - F.try_divide(total * total, n), n - 1)
+        # equal values have no spread, whatever rounding leaves of the difference
+        return F.when(variance.isNotNull(), F.when((low == high) | (variance < 0), 0.0).otherwise(F.sqrt(variance)))
+    raise ValueError(f"unknown statistic {stat!r}; expected one of {ROLLING_STATS}")
 
 
 def pooled_period_table(
@@ -121,10 +135,7 @@ def pooled_period_table(
         cols = []
         for w in windows:
             frame = base.rangeBetween(-int(w), -1)
-            for s in simple:
-                if s != "mean":
-                    raise ValueError(f"pooled frames support mean and median, not {s!r}")
-                cols.append(F.try_divide(F.sum("_sum").over(frame), F.sum("_n").over(frame).cast("double")).alias(name(s, w)))
+            cols += [_pooled_stat(s, frame).alias(name(s, w)) for s in simple]
         result = summary.select(*keys, time, *cols)
     if "median" in stats:
         med = pooled_median_table(keyed.filter(F.col(value).isNotNull()), value, keys, windows, time, until, name)
@@ -187,7 +198,7 @@ def pooled_rolling(
     until: int | None = None,
     name: NameFn = _default_name,
 ) -> DataFrame:
-    """Add lagged pooled statistics (mean, median) for each row's group and period."""
+    """Add lagged pooled statistics for each row's group and period."""
     table = pooled_period_table(df, value, keys, windows, stats, time, until, name)
     return attach_period_table(df, table, keys, time)
 

@@ -15,21 +15,20 @@ from pyspark.sql import functions as F
 
 from ..functions.scalar import log_value, relative_discount, safe_ratio, seasonal_index
 from ..operators.grids import DEMAND_KEY_SETS, GRID_STATS, GRID_WINDOWS, PRICE_KEY_SETS, SERIES_KEYS, Feature, fold_grid, full_grid
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import enrich_dimensions
 from ..operators.panel import BACKTEST_CUTOFFS, FINAL_CUTOFF
 from ..operators.snapshots import last_value_table, snapshot_table
 from ..operators.windows import carryover_mean, lag_value, period_gap, pooled_rolling, rolling_rows, series_diff
 from .inputs import FACTS_CTE_SQL, PanelInputs, load_inputs
 
 WINDOWS = GRID_WINDOWS
+SPREAD_STATS = ("std", "min", "max")
 SERIES = list(SERIES_KEYS)
 
 
 def with_keys(inputs: PanelInputs, df: DataFrame) -> DataFrame:
     """Attach the pooled-key attributes: category (meal) and city_code (center)."""
-    meals = broadcast_if_small(inputs.meals.select("meal_id", "category"))
-    centers = broadcast_if_small(inputs.centers.select("center_id", "city_code"))
-    return df.join(meals, "meal_id", "left").join(centers, "center_id", "left")
+    return enrich_dimensions(df, inputs.meals.select("meal_id", "category"), inputs.centers.select("center_id", "city_code"))
 
 
 def history_before(inputs: PanelInputs, cutoff: int) -> DataFrame:
@@ -65,7 +64,7 @@ def horizon_for(inputs: PanelInputs, cutoff: int) -> DataFrame:
 
 
 def _series_rolling(spark: SparkSession, data_dir: str, stat: str, cutoff: int, windows: Sequence[int]) -> DataFrame:
-    history = history_before(load_inputs(spark, data_dir), cutoff).withColumn("_x", log_value("num_orders"))
+    history = history_before(load_inputs(spark, data_dir, materialize=False), cutoff).withColumn("_x", log_value("num_orders"))
     out = rolling_rows(history, "_x", SERIES, windows, [stat])
     return out.select("id", *[f"{stat}{w}" for w in windows])
 
@@ -95,7 +94,7 @@ def rolling_max(spark, data_dir, cutoff: int = FINAL_CUTOFF, windows=WINDOWS):
     return _series_rolling(spark, data_dir, "max", cutoff, windows)
 
 
-def rolling_pooled(spark, data_dir, cutoff: int = FINAL_CUTOFF, windows=WINDOWS):
+def rolling_pooled(spark, data_dir, cutoff: int = FINAL_CUTOFF, windows=WINDOWS, stats=GRID_STATS):
     """Lagged mean and median of log orders pooled over a center, and over a center and category."""
     inputs = load_inputs(spark, data_dir)
     rows = with_keys(inputs, history_before(inputs, cutoff)).withColumn("_x", log_value("num_orders"))
@@ -103,11 +102,16 @@ def rolling_pooled(spark, data_dir, cutoff: int = FINAL_CUTOFF, windows=WINDOWS)
     cols = []
     for keys, label in ((["center_id"], "center"), (["center_id", "category"], "center_category")):
         name = lambda s, w, label=label: f"{label}_{s}{w}"
-        out = pooled_rolling(out, "_x", keys, windows, GRID_STATS, until=cutoff - 1, name=name)
-        cols += [name(s, w) for s in GRID_STATS for w in windows]
+        out = pooled_rolling(out, "_x", keys, windows, stats, until=cutoff - 1, name=name)
+        cols += [name(s, w) for s in stats for w in windows]
     return out.select("id", *cols)
 
 
+def rolling_pooled_spread(spark, data_dir, cutoff: int = FINAL_CUTOFF, windows=WINDOWS):
+    """Lagged sample deviation, minimum and maximum of log orders pooled like ``rolling_pooled``."""
+    return rolling_pooled(spark, data_dir, cutoff, windows, SPREAD_STATS)
+
+
 def rolling_carryover(spark, data_dir, cutoff: int = FINAL_CUTOFF, window: int = 5):
     """Compatibility: the series' trailing mean shifted over the whole sorted table."""
     history = history_before(load_inputs(spark, data_dir), cutoff).withColumn("_x", log_value("num_orders"))
@@ -117,7 +121,7 @@ def rolling_carryover(spark, data_dir, cutoff: int = FINAL_CUTOFF, window: int =
 
 def lag_target(spark, data_dir, cutoff: int = FINAL_CUTOFF):
     """The previous row's raw order count in each series, for history rows."""
-    history = history_before(load_inputs(spark, data_dir), cutoff)
+    history = history_before(load_inputs(spark, data_dir, materialize=False), cutoff)
     return history.select("id", lag_value("num_orders", SERIES).alias("last_order"))
 
 
@@ -127,13 +131,13 @@ def _all_facts(inputs: PanelInputs) -> DataFrame:
 
 def base_price_change(spark, data_dir):
     """Base price change since the series' previous row, across history and horizon."""
-    facts = _all_facts(load_inputs(spark, data_dir))
+    facts = _all_facts(load_inputs(spark, data_dir, materialize=False))
     return facts.select("id", series_diff("base_price", SERIES).alias("base_price_diff"))
 
 
 def week_gap(spark, data_dir):
     """Weeks since the series' previous row, over history and horizon."""
-    facts = _all_facts(load_inputs(spark, data_dir))
+    facts = _all_facts(load_inputs(spark, data_dir, materialize=False))
     return facts.select("id", period_gap(SERIES).alias("week_gap"))
 
 
@@ -210,17 +214,17 @@ def center_first_week_compat(spark, data_dir):
 
 def week_of_year(spark, data_dir):
     """Week-of-year slot (week mod 52) of every panel row."""
-    return _all_facts(load_inputs(spark, data_dir)).select("id", seasonal_index("week").alias("week_year"))
+    return _all_facts(load_inputs(spark, data_dir, materialize=False)).select("id", seasonal_index("week").alias("week_year"))
 
 
 def discount(spark, data_dir):
     """(checkout - base) / base for every panel row; negative for a markdown."""
-    return _all_facts(load_inputs(spark, data_dir)).select("id", relative_discount().alias("discount"))
+    return _all_facts(load_inputs(spark, data_dir, materialize=False)).select("id", relative_discount().alias("discount"))
 
 
 def log_scale(spark, data_dir):
     """ln(1 + orders) and ln(1 + checkout price) of history rows."""
-    h = load_inputs(spark, data_dir).history
+    h = load_inputs(spark, data_dir, materialize=False).history
     return h.select("id", log_value("num_orders").alias("log_orders"), log_value("checkout_price").alias("log_checkout"))
 
 
@@ -326,6 +330,22 @@ FROM h
 """
 
 
+def _pooled_spread_sql() -> str:
+    cols = []
+    for keys, label, known in (("center_id", "center", "TRUE"), ("center_id, category", "center_category", "category IS NOT NULL")):
+        for s in SPREAD_STATS:
+            for w in WINDOWS:
+                frame = f"PARTITION BY {keys} ORDER BY week RANGE BETWEEN {w} PRECEDING AND 1 PRECEDING"
+                cols.append(f"CASE WHEN {known} THEN {_SQL_AGG[s]}(x) OVER ({frame}) END AS {label}_{s}{w}")
+    return f"""
+WITH {FACTS_CTE_SQL},
+h AS (SELECT history.*, category, ln(1 + num_orders) AS x FROM history LEFT JOIN meal_info USING (meal_id) WHERE week < 146)
+SELECT id, {", ".join(cols)}
+FROM h
+"""
+
+
+ROLLING_POOLED_SPREAD_SQL = _pooled_spread_sql()
 ROLLING_MEAN_SQL = _rolling_sql("mean")
 ROLLING_MEDIAN_SQL = _rolling_sql("median")
 ROLLING_STD_SQL = _rolling_sql("std")

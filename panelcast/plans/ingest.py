@@ -127,10 +127,10 @@ FROM f
 _REASON_SQL = f"""
 CASE WHEN n_fields <> 9 THEN 'field_count'
      WHEN id IS NULL OR week IS NULL OR center_id IS NULL OR meal_id IS NULL THEN 'missing_key'
-     WHEN NOT ({" AND ".join(_INT.format(c=c, t=t) for c, t in [("id", "BIGINT"), ("week", "INTEGER"), ("center_id", "BIGINT"), ("meal_id", "BIGINT"), ("emailer_for_promotion", "INTEGER"), ("homepage_featured", "INTEGER")])}) THEN 'bad_integer'
-     WHEN TRY_CAST(week AS INTEGER) NOT BETWEEN 1 AND 155
-          OR TRY_CAST(emailer_for_promotion AS INTEGER) NOT IN (0, 1)
-          OR TRY_CAST(homepage_featured AS INTEGER) NOT IN (0, 1) THEN 'out_of_range'
+     WHEN NOT ({" AND ".join(_INT.format(c=c, t=t) for c, t in [("id", "BIGINT"), ("week", "DOUBLE"), ("center_id", "BIGINT"), ("meal_id", "BIGINT"), ("emailer_for_promotion", "DOUBLE"), ("homepage_featured", "DOUBLE")])}) THEN 'bad_integer'
+     WHEN TRY_CAST(week AS DOUBLE) NOT BETWEEN 1 AND 155
+          OR TRY_CAST(emailer_for_promotion AS DOUBLE) NOT IN (0, 1)
+          OR TRY_CAST(homepage_featured AS DOUBLE) NOT IN (0, 1) THEN 'out_of_range'
      WHEN NOT ({" AND ".join(_NUM.format(c=c) for c in ["checkout_price", "base_price", "num_orders"])})
           OR coalesce(TRY_CAST(num_orders AS DOUBLE) <> floor(TRY_CAST(num_orders AS DOUBLE)), false) THEN 'bad_number'
      WHEN coalesce(TRY_CAST(checkout_price AS DOUBLE) < 0, false) OR coalesce(TRY_CAST(base_price AS DOUBLE) < 0, false)

@@ -38,7 +38,7 @@ from .features import (
     price_change_table,
 )
 from .inputs import FACTS_CTE_SQL, PanelInputs, load_inputs
-from .prep import PREPARE_PANEL_SQL, encoded_panel
+from .prep import PREPARE_PANEL_SQL, with_codes
 
 MODEL_CUTOFFS = (130, FINAL_CUTOFF)
 ALL_CUTOFFS = (*BACKTEST_CUTOFFS, FINAL_CUTOFF)
@@ -139,8 +139,7 @@ def build_model_matrix(inputs: PanelInputs, cutoffs: Sequence[int] = MODEL_CUTOF
     """The model matrix: raw columns, codes, calendar and price ratios, grids and derived inputs."""
     features = list(_MATRIX_FEATURES) + list(extra_features)
     names = [f.name for f in features]
-    rows = matrix_rows(inputs, cutoffs)
-    codes = encoded_panel(inputs).select("id", "category", "cuisine", "city_code", "region_code", "center_type", "op_area")
+    rows = with_codes(inputs, matrix_rows(inputs, cutoffs))
     gaps = _all_facts(inputs).select("id", period_gap(list(SERIES_KEYS)).alias("week_gap"))
     grid = feature_grid(inputs, cutoffs, features).drop("split")
     last = last_order_table(inputs, cutoffs)
@@ -150,7 +149,6 @@ def build_model_matrix(inputs: PanelInputs, cutoffs: Sequence[int] = MODEL_CUTOF
         rows.join(grid, ["cutoff", "id"], "left")
         .join(last, ["cutoff", "id"], "left")
         .join(change, ["cutoff", "id"], "left")
-        .join(codes, "id", "left")
         .join(gaps, "id", "left")
         .join(starts, "center_id", "left")
     )
@@ -164,6 +162,14 @@ def build_model_matrix(inputs: PanelInputs, cutoffs: Sequence[int] = MODEL_CUTOF
     return out.select(*ROW_COLUMNS, *MODEL_COLUMNS, *[n for n in names if n not in MODEL_COLUMNS], "city_code")
 
 
+def written_matrix(inputs: PanelInputs, cutoffs: Sequence[int] = MODEL_CUTOFFS) -> DataFrame:
+    """The model matrix written once and read back, for steps that read it several times."""
+    matrix = build_model_matrix(inputs, cutoffs)
+    path = new_work_dir(matrix.sparkSession, "model_matrix")
+    matrix.write.mode("overwrite").partitionBy("cutoff").parquet(path)
+    return matrix.sparkSession.read.schema(matrix.schema).parquet(path)
+
+
 def model_matrix(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = MODEL_CUTOFFS) -> DataFrame:
     """The 26-column model matrix with label for the validation and final folds."""
     m = build_model_matrix(load_inputs(spark, data_dir), cutoffs)
@@ -193,7 +199,7 @@ def scaled_inputs(matrix: DataFrame) -> DataFrame:
 
 def standard_scaled(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = MODEL_CUTOFFS) -> DataFrame:
     """Z-scores of the 11 continuous network inputs with each fold history's mean and population deviation."""
-    m = build_model_matrix(load_inputs(spark, data_dir), cutoffs)
+    m = written_matrix(load_inputs(spark, data_dir), cutoffs)
     out = standard_scale(m, NETWORK_CONTINUOUS, fold=["cutoff"], fit_filter=F.col("split") == "history")
     return out.select("cutoff", "id", *NETWORK_CONTINUOUS)
 
@@ -205,13 +211,12 @@ def minmax_scaled(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = M
     return out.select("cutoff", "id", *[F.col(c).cast("double").alias(c) for c in NETWORK_BINARY])
 
 
-def network_matrix(inputs: PanelInputs, cutoffs: Sequence[int] = MODEL_CUTOFFS) -> DataFrame:
-    """Rows packed as (cat, cont, bin) arrays for the embedding model."""
-    m = build_model_matrix(inputs, cutoffs)
+def network_matrix(inputs: PanelInputs, matrix: DataFrame) -> DataFrame:
+    """The rows of a written model matrix packed as (cat, cont, bin) arrays for the embedding model."""
     facts = _all_facts(inputs)
     centers = dense_rank_codes(facts, "center_id", "_center_code")
     meals = dense_rank_codes(facts, "meal_id", "_meal_code")
-    m = m.join(centers, "center_id", "left").join(meals, "meal_id", "left")
+    m = matrix.join(centers, "center_id", "left").join(meals, "meal_id", "left")
     m = scaled_inputs(m)
     cat = F.array(
         F.col("week_year"),
@@ -226,7 +231,8 @@ def network_matrix(inputs: PanelInputs, cutoffs: Sequence[int] = MODEL_CUTOFFS)
 
 def network_input_matrix(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = MODEL_CUTOFFS) -> DataFrame:
     """Each row's eight categorical codes, eleven scaled inputs and two scaled flags."""
-    return network_matrix(load_inputs(spark, data_dir), cutoffs).drop("split")
+    inputs = load_inputs(spark, data_dir)
+    return network_matrix(inputs, written_matrix(inputs, cutoffs)).drop("split")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

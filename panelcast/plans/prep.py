@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.scalar import log_value
-from ..operators.encoding import CATEGORICAL_COLUMNS, apply_codes, fit_codes
+from ..operators.encoding import CATEGORICAL_COLUMNS, CENTER_ATTRIBUTES, MEAL_ATTRIBUTES, apply_codes, fit_codes
 from ..operators.joins import enrich_dimensions
 from ..operators.panel import BACKTEST_CUTOFFS, FINAL_CUTOFF, backtest_folds, sort_panel, split_label, trailing_filter, union_panels
 from ..operators.windows import rolling_rows
@@ -88,9 +88,43 @@ FROM facts f LEFT JOIN meal_info m USING (meal_id) LEFT JOIN center_info c USING
 # ---------------------------------------------------------------- label codes
 
 
+def attribute_codes(inputs: PanelInputs) -> DataFrame:
+    """The code dictionary of the five categorical attributes, for values found on facts.
+
+    The distinct keys of the facts tell which dimension rows count, so the values are
+    numbered on the dimensions and no attribute is ever shuffled with the facts.
+    """
+    facts = stacked_panel(inputs)
+    meals = inputs.meals.join(facts.select("meal_id").distinct(), "meal_id", "left_semi")
+    centers = inputs.centers.join(facts.select("center_id").distinct(), "center_id", "left_semi")
+    return fit_codes(meals, MEAL_ATTRIBUTES).unionByName(fit_codes(centers, CENTER_ATTRIBUTES))
+
+
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code dictionary of the five categorical attributes, fitted on the enriched facts."""
-    return fit_codes(enriched_panel(load_inputs(spark, data_dir)), CATEGORICAL_COLUMNS)
+    """The code dictionary of the five categorical attributes, fitted on the values that facts use."""
+    return attribute_codes(load_inputs(spark, data_dir))
+
+
+def coded_dimensions(inputs: PanelInputs) -> tuple[DataFrame, DataFrame]:
+    """The meal and the center dimension with codes for their attributes.
+
+    Both are written once, so that Spark knows their size when it plans joins with facts.
+    """
+    spark = inputs.meals.sparkSession
+    root = new_work_dir(spark, "coded_dimensions")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
+    codes = kept(attribute_codes(inputs), "codes")
+    meals = kept(apply_codes(inputs.meals, codes, MEAL_ATTRIBUTES), "meals")
+    return meals, kept(apply_codes(inputs.centers, codes, CENTER_ATTRIBUTES), "centers")
+
+
+def with_codes(inputs: PanelInputs, facts: DataFrame) -> DataFrame:
+    """Facts with the attribute codes and operating area of their dimensions; -1 where a value is missing."""
+    return enrich_dimensions(facts, *coded_dimensions(inputs)).fillna(-1, subset=list(CATEGORICAL_COLUMNS))
 
 
 LABEL_ENCODE_SQL = f"""
@@ -111,10 +145,7 @@ FROM t
 
 def encoded_panel(inputs: PanelInputs, cutoff: int = FINAL_CUTOFF) -> DataFrame:
     """The prepared panel: stacked, enriched, categoricals coded, split at the cutoff."""
-    enriched = enriched_panel(inputs)
-    codes = fit_codes(enriched, CATEGORICAL_COLUMNS)
-    coded = apply_codes(enriched, codes, CATEGORICAL_COLUMNS)
-    return coded.select(*FACT_COLUMNS, *CATEGORICAL_COLUMNS, "op_area", split_label(cutoff).alias("split"), "source")
+    return with_codes(inputs, stacked_panel(inputs)).select(*FACT_COLUMNS, *CATEGORICAL_COLUMNS, "op_area", split_label(cutoff).alias("split"), "source")
 
 
 PANEL_COLUMNS = [*FACT_COLUMNS, *CATEGORICAL_COLUMNS, "op_area", "split"]

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scalar import log_value
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import enrich_dimensions
 from ..operators.panel import FINAL_CUTOFF
 from ..operators.windows import series_window
-from ..session import prepare_session
+from ..session import new_work_dir, prepare_session
 from ..sources.tables import read_table
 from .features import SERIES, _all_facts, history_before, horizon_for
 from .inputs import FACTS_CTE_SQL, load_inputs
@@ -29,9 +29,9 @@ PERCENTILE_ACCURACY = 10000
 
 def validate_rows(history: DataFrame, meals: DataFrame, centers: DataFrame, max_week: int = LAST_LABELLED_WEEK) -> DataFrame:
     """One row per (id, rule) for every rule a current demand row breaks."""
-    meal_keys = broadcast_if_small(meals.select("meal_id").distinct().withColumn("_meal_known", F.lit(True)))
-    center_keys = broadcast_if_small(centers.select("center_id").distinct().withColumn("_center_known", F.lit(True)))
-    rows = history.join(meal_keys, "meal_id", "left").join(center_keys, "center_id", "left")
+    meal_keys = meals.select("meal_id").distinct().withColumn("_meal_known", F.lit(True))
+    center_keys = centers.select("center_id").distinct().withColumn("_center_known", F.lit(True))
+    rows = enrich_dimensions(history, meal_keys, center_keys)
     flag_bad = ~F.col("emailer_for_promotion").isin(0, 1) | ~F.col("homepage_featured").isin(0, 1)
     rules = [
         ("orders_null", F.col("num_orders").isNull()),
@@ -49,9 +49,12 @@ def validate_rows(history: DataFrame, meals: DataFrame, centers: DataFrame, max_
 
 
 def validate_demand_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current demand rows that break a basic rule, one row per (id, rule)."""
-    inputs = load_inputs(spark, data_dir)
-    return validate_rows(inputs.history, inputs.meals, inputs.centers)
+    """Write the violations table, one row per (id, rule) that a current demand row breaks; return it read back."""
+    inputs = load_inputs(spark, data_dir, materialize=False)
+    broken = validate_rows(inputs.history, inputs.meals, inputs.centers)
+    path = new_work_dir(spark, "demand_violations")
+    broken.write.mode("overwrite").parquet(path)
+    return spark.read.schema(broken.schema).parquet(path)
 
 
 def late_arrivals(raw: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def orphan_keys(history: DataFrame, horizon: DataFrame, meals: DataFrame, center
     parts = []
     for kind, key, dim in (("center", "center_id", centers), ("meal", "meal_id", meals)):
         missing = facts.select(F.col(key).alias("key_id"), "_h").join(
-            broadcast_if_small(dim.select(F.col(key).alias("key_id")).distinct()), "key_id", "left_anti"
+            dim.select(F.col(key).alias("key_id")).distinct(), "key_id", "left_anti"
         )
         parts.append(
             missing.groupBy("key_id").agg(

@@ -77,7 +77,8 @@ def named_fields(records: DataFrame) -> DataFrame:
 
 def reason_column() -> Column:
     """The first validation rule a record breaks, or NULL for a valid record."""
-    is_int = lambda c: F.col(c).rlike(_INTEGER) & F.col(c).try_cast(TYPES[c]).isNotNull()
+    # a week or flag too large for its type is still an integer, and out of range
+    is_int = lambda c: F.col(c).rlike(_INTEGER) & ((F.lit(TYPES[c]) == "int") | F.col(c).try_cast(TYPES[c]).isNotNull())
     is_num = lambda c: F.col(c).isNull() | F.col(c).rlike(_DECIMAL)
     missing_key = F.lit(False)
     for k in KEY_FIELDS:
@@ -85,10 +86,9 @@ def reason_column() -> Column:
     bad_int = F.lit(False)
     for k in KEY_FIELDS + FLAG_FIELDS:
         bad_int = bad_int | ~F.coalesce(is_int(k), F.lit(False))
-    week = F.col("week").try_cast("int")
-    out_of_range = (week < 1) | (week > MAX_WEEK)
+    in_range = F.coalesce(F.col("week").try_cast("int").between(1, MAX_WEEK), F.lit(False))
     for k in FLAG_FIELDS:
-        out_of_range = out_of_range | ~F.col(k).try_cast("int").isin(0, 1)
+        in_range = in_range & F.coalesce(F.col(k).try_cast("int").isin(0, 1), F.lit(False))
     bad_num = F.lit(False)
     for k in NUMBER_FIELDS:
         bad_num = bad_num | ~is_num(k)
@@ -101,7 +101,7 @@ def reason_column() -> Column:
         F.when(F.col("n_fields") != 9, "field_count")
         .when(missing_key, "missing_key")
         .when(bad_int, "bad_integer")
-        .when(out_of_range, "out_of_range")
+        .when(~in_range, "out_of_range")
         .when(bad_num, "bad_number")
         .when(negative, "negative")
     )
