@@ -156,8 +156,8 @@ class OverlapIndex:
     def count(self, elements: np.ndarray) -> np.ndarray:
         """How many of ``elements`` each set holds."""
         at = np.searchsorted(self.elements, elements)
-        at = at[(at < len(self.elements))]
-        at = at[np.isin(self.elements[at], elements)]
+        elements, at = elements[at < len(self.elements)], at[at < len(self.elements)]
+        at = at[self.elements[at] == elements]
         if not len(at):
             return np.zeros(self.n, np.int64)
         lengths = self.ends[at] - self.starts[at]

@@ -58,6 +58,28 @@ def test_jaccard_groups_equal_brute_force(spark, words, percent):
     assert got == brute_groups(texts, words, percent)
 
 
+def test_jaccard_groups_over_several_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ELEMENTS", 600)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for _ in range(150):
+        text = list(base)
+        for _ in range(rng.choice([1, 2, 3])):
+            text[rng.randrange(len(text))] = f"x{rng.randrange(40)}"
+        texts.append(" ".join(text))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.link_groups(documents(spark, texts)).collect()}
+    assert got == brute_groups(texts, 4, 85)
+
+
+def test_overlaps_count_only_elements_that_the_index_holds():
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.integers(0, 60, 20)).astype(np.uint64) for _ in range(40)]
+    index = jaccard_join.OverlapIndex(sets[:3])
+    for own in sets:
+        assert index.count(own).tolist() == [len(np.intersect1d(own, x)) for x in sets[:3]]
+
+
 def test_statistics_equal_a_plain_count(spark):
     texts = [*ODD_TEXTS, "a b c d a b c e", "a a a a a", "# x | y\n\nz\nz \nz"]
     for row in quality_rules.judge_quality(documents(spark, texts)).collect():
