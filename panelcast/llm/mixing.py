@@ -104,20 +104,42 @@ def fit_rates(rows: DataFrame, targets: np.ndarray, most: float = 1.0, rounds: i
     return steps
 
 
-def mix_to_targets(docs: DataFrame, labels: DataFrame, domain: Column, weights: dict[str, float], most: float = 1.0, per_class: int = 3000) -> DataFrame:
+def domain_targets(available: np.ndarray, share: np.ndarray, whole: int | None = None) -> np.ndarray:
+    """Tokens of each domain in the largest mix with these shares.
+
+    If domain ``whole`` is given, all of it is in the mix, and the shares of the others
+    are upper limits: a scarce domain is then taken whole and shrinks no other.
+    """
+    if whole is None:
+        return share * min((a / s for a, s in zip(available, share) if s > 0), default=0.0)
+    targets = available
+    for _ in range(1000):
+        limits = share * targets.sum()
+        limits[whole] = available[whole]
+        targets, before = np.minimum(available, limits), targets
+        if np.allclose(targets, before, rtol=1e-9, atol=0):
+            break
+    return targets
+
+
+def mix_to_targets(
+    docs: DataFrame, labels: DataFrame, domain: Column, weights: dict[str, float], most: float = 1.0, per_class: int = 3000, whole: str | None = None
+) -> DataFrame:
     """One row per row of ``docs``: doc_id, ``n_tokens`` (words), ``posteriors`` by domain name, and its ``rate``.
 
     ``domain`` names the domain of a labelled row from the columns of ``labels``;
     ``weights`` gives each domain's share of the mixed tokens and is scaled to sum to 1. The
     size of the mix is the largest that no domain's tokens at rate ``most`` fall short of.
+    If ``whole`` names a domain, that one stays whole and the other shares are upper limits.
     The classifier is fitted on at most ``per_class`` labelled texts a domain. With fewer
-    than two labelled domains nothing can be told apart: posteriors are null and rates 1.
+    than two labelled domains, or none for ``whole``, nothing can be told apart: posteriors
+    are null and rates 1.
     Null and empty texts have no tokens and the domains' prior. Other columns are not read.
     """
     spark = docs.sparkSession
     texts = {d: t for d, t in labelled_sample(docs, labels, domain, per_class).items() if d in weights}
     kind = docs.schema["doc_id"].dataType.simpleString()
-    if len(texts) < 2:
+    if len(texts) < 2 or whole is not None and whole not in texts:
         size = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long")
         return docs.select("doc_id", size.alias("n_tokens"), F.lit(None).cast("map<string,double>").alias("posteriors"), F.lit(1.0).alias("rate"))
     counts = dict(labels.select(domain.alias("domain")).filter("domain is not null").groupBy("domain").count().collect())
@@ -134,8 +156,8 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, domain: Column, weights:
     rows = stored(docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {kind}, n_tokens bigint, posteriors array<double>"), "domain-posteriors")
     held = rows.agg(*[F.coalesce(F.sum(F.col("n_tokens") * F.col("posteriors")[k]), F.lit(0.0)) for k in range(width)]).first()
     share = np.array([weights[d] for d in classifier.domains]) / sum(weights[d] for d in classifier.domains)
-    size = min((most * h / s for h, s in zip(held, share) if s > 0), default=0.0)
-    steps = fit_rates(rows, share * size, most)
+    targets = domain_targets(most * np.array(held), share, None if whole is None else classifier.domains.index(whole))
+    steps = fit_rates(rows, targets, most)
 
     def rate(batches):
         for batch in batches:

@@ -43,8 +43,12 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents drawn at the rates that bring clean, poor and toxic text to the training mix; clean text stays whole."""
-    rates = mix_to_targets(docs, read(spark, data_dir, "labels"), label_domain(), TRAINING_MIX)
+    """Documents drawn at rates that hold poor and toxic text to their shares of the training mix at most; clean text stays whole.
+
+    Only labels of documents that are still there count, as earlier steps remove most poor text.
+    """
+    labels = read(spark, data_dir, "labels").join(docs.select("doc_id"), "doc_id", "left_semi")
+    rates = mix_to_targets(docs, labels, label_domain(), TRAINING_MIX, whole="clean")
     draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
     return _only(docs, rates.filter(draw < F.col("rate")))
 

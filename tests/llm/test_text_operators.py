@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from panelcast.llm import bpe_automaton, collision_search, discriminant, jaccard_join, mixing, quality_rules, secret_ledger, token_archive, token_counts, toxicity
+from panelcast.llm import bpe_automaton, collision_search, discriminant, jaccard_join, mixing, quality_rules, secret_ledger, stages, token_archive, token_counts, toxicity
 from panelcast.session import new_work_dir
 
 ODD_TEXTS = [None, "", " \n\t", "a", "é ß  x\n\n y", "The " * 3000, "same text here\nsame text here", "x<|endoftext|>y"]
@@ -194,3 +194,20 @@ def test_mix_meets_its_targets(judged):
     rated = mixing.mix_to_targets(docs, labels, mixing.label_domain(), {"clean": 0.8, "poor": 0.1, "toxic": 0.1}).collect()
     tokens = {d: sum(r.rate * r.n_tokens * r.posteriors[d] for r in rated) for d in ("clean", "poor", "toxic")}
     assert len(rated) == 602 and abs(tokens["clean"] / sum(tokens.values()) - 0.8) < 0.02
+
+
+def test_scarce_domains_do_not_shrink_clean_text(spark, tmp_path):
+    # made-up texts, six of 1,500 full of marks
+    rng = random.Random(4)
+    pool = ["".join(rng.choice("abcdefghilmnoprst") for _ in range(6)) for _ in range(200)]
+    rows = [(i, " ".join(rng.choice(pool) + "%%" * (i < 6) for _ in range(60))) for i in range(1500)]
+    spark.createDataFrame([(i, int(i >= 6), 0) for i in range(1500)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = stages.mix_domains(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert kept.filter("doc_id >= 6").count() == 1494
+
+
+def test_shares_are_upper_limits_beside_a_whole_domain():
+    share = np.array([0.98, 0.01, 0.01])
+    assert mixing.domain_targets(np.array([1000.0, 1.0, 0.0]), share, 0).tolist() == [1000, 1, 0]
+    targets = mixing.domain_targets(np.array([1000.0, 500.0, 2.0]), share, 0)
+    assert targets[0] == 1000 and targets[2] == 2 and abs(targets[1] / targets.sum() - 0.01) < 1e-6
