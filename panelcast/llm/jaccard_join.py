@@ -100,17 +100,23 @@ def part_names(elements: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _index_lists(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(part, key, ask) of every set in ``docs`` (id, text)."""
+    """(part, key, ask) of every set in ``docs`` (id, text).
+
+    A task names the lists of each set once, however many copies it reads, so a text that
+    fills much of the corpus adds no more rows to a list than there are tasks.
+    """
 
     columns = ["part", "key", "ask"]
 
     def name(batches):
+        seen = set()
         for batch in batches:
             held = []
             for text in batch.column(0).to_pylist():
-                if len(elements := shingles(text, words)):
+                if len(elements := shingles(text, words)) and (key := set_key(elements)) not in seen:
+                    seen.add(key)
                     parts, asks = part_names(elements, percent)
-                    held.append((parts, np.full(len(parts), set_key(elements), np.int64), asks))
+                    held.append((parts, np.full(len(parts), key, np.int64), asks))
                 if len(held) >= 500:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], columns)
                     held = []

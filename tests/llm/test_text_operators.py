@@ -72,6 +72,12 @@ def test_jaccard_groups_over_several_blocks_equal_brute_force(spark, monkeypatch
     assert got == brute_groups(texts, 4, 85)
 
 
+def test_copies_add_no_rows_to_index_lists(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    lists = lambda n: jaccard_join._index_lists(documents(spark, [text] * n).coalesce(1), 4, 85).count()
+    assert lists(500) == lists(1) > 0
+
+
 def test_overlaps_count_only_elements_that_the_index_holds():
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(0, 60, 20)).astype(np.uint64) for _ in range(40)]
