@@ -123,11 +123,19 @@ def domain_targets(available: np.ndarray, share: np.ndarray, whole: int | None =
 
 
 def mix_to_targets(
-    docs: DataFrame, labels: DataFrame, domain: Column, weights: dict[str, float], most: float = 1.0, per_class: int = 3000, whole: str | None = None
+    docs: DataFrame,
+    labels: DataFrame,
+    domain: Column,
+    weights: dict[str, float],
+    most: float = 1.0,
+    per_class: int = 3000,
+    whole: str | None = None,
+    id_column: str = "doc_id",
 ) -> DataFrame:
-    """One row per row of ``docs``: doc_id, ``n_tokens`` (words), ``posteriors`` by domain name, and its ``rate``.
+    """One row per row of ``docs``: ``id_column``, ``n_tokens`` (words), ``posteriors`` by domain name, and its ``rate``.
 
-    ``domain`` names the domain of a labelled row from the columns of ``labels``;
+    ``domain`` names the domain of a labelled row from the columns of ``labels``, which
+    belong to the documents with the same doc_id;
     ``weights`` gives each domain's share of the mixed tokens and is scaled to sum to 1. The
     size of the mix is the largest that no domain's tokens at rate ``most`` fall short of.
     If ``whole`` names a domain, that one stays whole and the other shares are upper limits.
@@ -138,10 +146,10 @@ def mix_to_targets(
     """
     spark = docs.sparkSession
     texts = {d: t for d, t in labelled_sample(docs, labels, domain, per_class).items() if d in weights}
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = docs.schema[id_column].dataType.simpleString()
     if len(texts) < 2 or whole is not None and whole not in texts:
         size = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")).cast("long")
-        return docs.select("doc_id", size.alias("n_tokens"), F.lit(None).cast("map<string,double>").alias("posteriors"), F.lit(1.0).alias("rate"))
+        return docs.select(id_column, size.alias("n_tokens"), F.lit(None).cast("map<string,double>").alias("posteriors"), F.lit(1.0).alias("rate"))
     counts = dict(labels.select(domain.alias("domain")).filter("domain is not null").groupBy("domain").count().collect())
     classifier = DomainClassifier(texts, {d: counts[d] / sum(counts[x] for x in texts) for d in texts})
     width, shared = len(texts), spark.sparkContext.broadcast(classifier)
@@ -151,9 +159,9 @@ def mix_to_targets(
             whole = batch.column(1).to_pylist()
             found = [shared.value.posterior(t) for t in whole]
             sizes = pa.array([len((t or "").encode("utf-8", "surrogatepass").split()) for t in whole], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(found, pa.list_(pa.float64()))], ["doc_id", "n_tokens", "posteriors"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(found, pa.list_(pa.float64()))], [id_column, "n_tokens", "posteriors"])
 
-    rows = stored(docs.select("doc_id", "text").mapInArrow(judge, f"doc_id {kind}, n_tokens bigint, posteriors array<double>"), "domain-posteriors")
+    rows = stored(docs.select(id_column, "text").mapInArrow(judge, f"{id_column} {kind}, n_tokens bigint, posteriors array<double>"), "domain-posteriors")
     held = rows.agg(*[F.coalesce(F.sum(F.col("n_tokens") * F.col("posteriors")[k]), F.lit(0.0)) for k in range(width)]).first()
     share = np.array([weights[d] for d in classifier.domains]) / sum(weights[d] for d in classifier.domains)
     targets = domain_targets(most * np.array(held), share, None if whole is None else classifier.domains.index(whole))
@@ -162,11 +170,11 @@ def mix_to_targets(
     def rate(batches):
         for batch in batches:
             found = _rates(_matrix(batch.column(2), width), steps, most)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], ["doc_id", "n_tokens", "posteriors", "rate"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], [id_column, "n_tokens", "posteriors", "rate"])
 
-    rated = rows.mapInArrow(rate, f"doc_id {kind}, n_tokens bigint, posteriors array<double>, rate double")
+    rated = rows.mapInArrow(rate, f"{id_column} {kind}, n_tokens bigint, posteriors array<double>, rate double")
     names = F.array(*[F.lit(d) for d in classifier.domains])
-    return rated.select("doc_id", "n_tokens", F.map_from_arrays(names, "posteriors").alias("posteriors"), "rate")
+    return rated.select(id_column, "n_tokens", F.map_from_arrays(names, "posteriors").alias("posteriors"), "rate")
 
 
 # Share of each domain of the labels table in the tokens of a training mix.

@@ -18,21 +18,28 @@ from .secret_ledger import redact_documents
 from .tables import read, tokenizer_file
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id, null included, is in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("kept_id")), docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, which tells rows apart that share an id or have none; it sorts by doc_id, nulls last."""
+    return docs.withColumn("row_key", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("content")))
+
+
+def _only(named: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``named`` whose ``row_key`` is in ``keys``."""
+    return named.join(keys.select("row_key"), "row_key", "left_semi")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the weighed quality rules keep."""
-    return _only(docs, judge_quality(docs).filter("kept"))
+    named = _named(docs)
+    return _only(named, judge_quality(named, "row_key").filter("kept")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, the one with the smallest id; of repeated ids, one row."""
-    groups = link_groups(docs, words=5, percent=80)
-    kept = _only(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    nth = F.row_number().over(Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy(F.length("text")))
+    """Of documents that share four fifths of their five-word shingles, the one with the smallest id; of rows with the same id and text, one."""
+    named = _named(docs)
+    groups = link_groups(named, "row_key", words=5, percent=80)
+    kept = _only(named, groups.filter("row_key = component_id"))
+    nth = F.row_number().over(Window.partitionBy("row_key").orderBy(F.length("text")))
     rows = kept.select(F.struct("*").alias("row"), nth.alias("nth")).filter("nth = 1")
     return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
@@ -48,9 +55,10 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Only labels of documents that are still there count, as earlier steps remove most poor text.
     """
     labels = read(spark, data_dir, "labels").join(docs.select("doc_id"), "doc_id", "left_semi")
-    rates = mix_to_targets(docs, labels, label_domain(), TRAINING_MIX, whole="clean")
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
-    return _only(docs, rates.filter(draw < F.col("rate")))
+    named = _named(docs)
+    rates = mix_to_targets(named, labels, label_domain(), TRAINING_MIX, whole="clean", id_column="row_key")
+    draw = F.pmod(F.xxhash64("row_key", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
+    return _only(named, rates.filter(draw < F.col("rate"))).select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

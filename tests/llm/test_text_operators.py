@@ -217,3 +217,15 @@ def test_shares_are_upper_limits_beside_a_whole_domain():
     assert mixing.domain_targets(np.array([1000.0, 1.0, 0.0]), share, 0).tolist() == [1000, 1, 0]
     targets = mixing.domain_targets(np.array([1000.0, 500.0, 2.0]), share, 0)
     assert targets[0] == 1000 and targets[2] == 2 and abs(targets[1] / targets.sum() - 0.01) < 1e-6
+
+
+def test_stages_tell_rows_apart_that_share_an_id_or_have_none(spark, tmp_path):
+    # made-up texts; the last two of each id are near copies
+    rng = random.Random(6)
+    plain = lambda: " ".join("".join(rng.choice("abcdefghilmnoprst") for _ in range(5)) for _ in range(80)) + "."
+    rows = [(i, t) for i in (7, None) for one, two in [(plain(), plain())] for t in (one, two, two + " end")]
+    docs = spark.createDataFrame([*rows, rows[0], (None, "too short"), (7, "too short")], "doc_id long, text string")
+    good = stages.keep_good_quality(spark, docs, "")
+    assert sorted(r.text for r in good.collect()) == sorted(t for _, t in [*rows, rows[0]])
+    kept = sorted(r.text.removesuffix(" end") for r in stages.keep_one_of_each_group(spark, good, "").collect())
+    assert kept == sorted({t.removesuffix(" end") for _, t in rows})
