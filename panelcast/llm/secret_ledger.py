@@ -24,24 +24,27 @@ from .tables import read
 
 @dataclass(frozen=True)
 class SecretRule:
-    """``pattern`` finds candidates, leftmost first and without overlap; those whose group ``group`` is shorter than ``least`` are dropped."""
+    """``pattern`` finds candidates, leftmost first and without overlap; those whose group ``group`` is shorter than ``least`` are dropped.
+
+    ``screen`` is what a text must hold for the rule to have a finding at all, which spares
+    most texts the search for positions. It must fit ``pattern`` and ``least``; without
+    it, the pattern itself is the screen.
+    """
 
     kind: str
     version: int
     pattern: str
     group: int
     least: int
+    screen: str | None = None
 
 
 RULES = (
     SecretRule("assign", 1, r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
-    SecretRule("access", 1, r"AKIA[A-Z0-9]+", 0, 20),
-    SecretRule("hex", 1, r"[0-9a-f]+", 0, 24),
+    SecretRule("access", 1, r"AKIA[A-Z0-9]+", 0, 20, r"AKIA[A-Z0-9]{16}"),
+    SecretRule("hex", 1, r"[0-9a-f]+", 0, 24, r"[0-9a-f]{24}"),
 )
 
-# What a text must hold for a rule to have a finding at all; it spares most texts the search for positions.
-SCREENS = {"assign": RULES[0].pattern, "access": r"AKIA[A-Z0-9]{16}", "hex": r"[0-9a-f]{24}"}
-
 LEDGER_SCHEMA = "blob string, kind string, version int, spans array<struct<start:bigint,end:bigint>>"
 
 
@@ -54,7 +57,7 @@ def _candidates(rule: SecretRule):
     whole = rf"(?s)\G(.*?)({rule.pattern})"
     lengths = lambda group: F.transform(F.regexp_extract_all("text", F.lit(whole), F.lit(group)), lambda x: F.length(x).cast("long"))
     found = F.arrays_zip(lengths(1).alias("gap"), lengths(2).alias("size"), lengths(2 + rule.group).alias("measured"))
-    wanted = F.array_contains("kinds", rule.kind) & F.col("text").rlike(SCREENS.get(rule.kind, rule.pattern))
+    wanted = F.array_contains("kinds", rule.kind) & F.col("text").rlike(rule.screen or rule.pattern)
     return F.struct(F.lit(rule.kind).alias("kind"), F.when(wanted, found).alias("found"))
 
 

@@ -113,6 +113,15 @@ def test_ledger_scans_each_content_once_and_redacts(spark):
     assert clean[0] == 'é [secret]" and [secret]' and clean[3] is None
 
 
+def test_new_version_of_a_rule_is_not_screened_by_the_old_one(spark):
+    # a made-up key
+    docs = documents(spark, ["key " + "0A" * 8 + " end"])
+    path = f"{new_work_dir(spark, 'ledger-test')}/ledger"
+    assert secret_ledger.scan_versions(docs, path).first().spans == []
+    wider = (secret_ledger.SecretRule("hex", 2, r"[0-9a-fA-F]{2,}", 0, 16),)
+    assert [(s.start, s.end) for s in secret_ledger.scan_versions(docs, path, rules=wider).first().spans] == [(4, 20)]
+
+
 def test_automaton_equals_the_tokenizer_library(spark):
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     rng = random.Random(5)
