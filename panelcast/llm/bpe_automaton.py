@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .tables import read, tokenizer_file
+from .word_cache import WordCache
 
 # How byte-level BPE splits a text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 600_000
+CACHED_ARCS = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,7 +57,7 @@ class TokenAutomaton:
         self._compile([tuple(m.split(" ") if isinstance(m, str) else m) for m in spec["model"]["merges"]], as_bytes)
         self._words = regex.compile(WORD_PATTERN)
         self._arcs: dict[tuple[int, int], bool] = {}
-        self._pieces: dict[str, bytes] = {}
+        self._pieces = WordCache(self._piece)
 
     def _compile(self, merges, as_bytes) -> None:
         size = max(self.labels) + 1
@@ -99,7 +100,7 @@ class TokenAutomaton:
                         break
                     pair = (state, token)
                     if (known := arcs.get(pair)) is None:
-                        if len(arcs) > CACHED_WORDS:
+                        if len(arcs) > CACHED_ARCS:
                             arcs.clear()
                         known = arcs[pair] = self.has_arc(*pair)
                     if known:
@@ -136,13 +137,7 @@ class TokenAutomaton:
         if _WIDE.search(text):
             return np.frombuffer(self._piece(text), "<i4")
         first, *rest = text.split(" ")
-        pieces = [first, *[" " + p for p in rest]]
-        known = self._pieces
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for p in set(pieces).difference(known):
-            known[p] = self._piece(p)
-        return np.frombuffer(b"".join([known[p] for p in pieces]), "<i4")
+        return np.frombuffer(self._pieces.join([first, *[" " + p for p in rest]]), "<i4")
 
     def decode(self, ids) -> str:
         """The text that the arcs spell; bytes that are no UTF-8 become U+FFFD."""
@@ -168,16 +163,22 @@ def _share(spark: SparkSession, tokenizer_path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text", ids_column: str = "token_ids", decoded_column: str | None = None) -> DataFrame:
     """``docs`` with the token ids of its texts in ``ids_column`` (replaced, if there).
 
-    Null and empty texts give an empty array. The tokenizer file is read by the Spark
-    driver; its size, bounded by the vocabulary, is all that is broadcast.
+    Null and empty texts give an empty array. ``decoded_column``, if named, holds the text
+    that the ids spell again; encoding and decoding then share one pass and one automaton
+    in each worker. The tokenizer file is read by the Spark driver; its size, bounded by the
+    vocabulary, is all that is broadcast.
     """
-    spark, kept = docs.sparkSession, [c for c in docs.columns if c != ids_column]
-    shared = _share(spark, tokenizer_path)
+    made = [ids_column, *([decoded_column] if decoded_column else [])]
+    if text_column in made:
+        raise ValueError(f"the text column {text_column!r} can't be replaced")
+    kept = [c for c in docs.columns if c not in made]
+    shared = _share(docs.sparkSession, tokenizer_path)
     rows = docs.select(*kept)
-    schema = T.StructType([*rows.schema.fields, T.StructField(ids_column, T.ArrayType(T.IntegerType(), False), False)])
+    types = [T.ArrayType(T.IntegerType(), False), T.StringType()]
+    schema = T.StructType([*rows.schema.fields, *[T.StructField(c, t, False) for c, t in zip(made, types)]])
 
     def encode(batches):
         automaton = _automaton(shared)
@@ -185,8 +186,10 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_column: str = "text"
             found = [automaton.encode(t or "") for t in batch.column(kept.index(text_column)).to_pylist()]
             ends = np.cumsum([0, *map(len, found)], dtype="int32")
             flat = np.concatenate(found) if found else np.zeros(0, "<i4")
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*kept, ids_column])
+            columns = [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
+            if decoded_column:
+                columns.append(pa.array([automaton.decode(ids.tolist()) for ids in found], pa.string()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*kept, *made])
 
     return rows.mapInArrow(encode, schema)
 
@@ -211,8 +214,8 @@ def decode_tokens(rows: DataFrame, tokenizer_path: str, ids_column: str = "token
 def document_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Token count of each document of ``documents``, and digests of its ids and of the text decoded from them."""
     tokenizer_path = tokenizer_path or tokenizer_file("byte_bpe_50k.json")
-    docs = encode_texts(read(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_path).drop("text")
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode_tokens(docs, tokenizer_path).select(
+    return encode_texts(docs, tokenizer_path, decoded_column="decoded").select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from .bpe_automaton import decode_tokens, encode_texts
+from .bpe_automaton import encode_texts
 from .jaccard_join import link_groups
 from .mixing import TRAINING_MIX, label_domain, mix_to_targets
 from .quality_rules import judge_quality
@@ -64,6 +64,6 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, lang, source, ``n_tokens``, ``token_ids``, and whether decoding them gives the text again."""
     path = tokenizer_file("byte_bpe_50k.json")
-    encoded = decode_tokens(encode_texts(docs.select("doc_id", "lang", "source", "text"), path), path)
+    encoded = encode_texts(docs.select("doc_id", "lang", "source", "text"), path, decoded_column="decoded")
     same = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless")
     return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", same)

@@ -25,9 +25,10 @@ from tokenizers import Tokenizer
 from ..session import new_work_dir
 from .bpe_automaton import byte_letters
 from .tables import read, tokenizer_file
+from .word_cache import WordCache
 
 SHARD_IDS = 2_000_000
-CACHED_WORDS = 500_000
+KEPT_WORDS, LONGEST_KEPT = 200_000, 40
 SHARD_SCHEMA = "part int, shard int, vocabulary int, doc_ids array<{}>, sizes array<bigint>, n_ids bigint, rules binary, symbols binary"
 
 
@@ -120,7 +121,7 @@ class WordEncoder:
             self.pattern = regex.compile(split[0]["pattern"]["Regex"])
             self.letters = {b: c for c, b in byte_letters().items()}
             self.special = [t["content"] for t in parsed["added_tokens"]]
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = WordCache(self._piece)
         self.words: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
@@ -135,7 +136,9 @@ class WordEncoder:
         for word in self.pattern.findall(piece.lower()):
             if (ids := words.get(word)) is None:
                 mapped = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(self.letters)
-                ids = words[word] = np.array([t.id for t in self.library.model.tokenize(mapped)], "<u2").tobytes()
+                ids = np.array([t.id for t in self.library.model.tokenize(mapped)], "<u2").tobytes()
+                if len(word) <= LONGEST_KEPT:
+                    words[word] = ids
             out.append(ids)
         return b"".join(out)
 
@@ -143,13 +146,9 @@ class WordEncoder:
         """Ids as little-endian 16-bit integers."""
         if not self.by_word:
             return self._whole(text)
-        pieces, known = text.replace("\n", " ").split(" "), self.pieces
-        for cache in (known, self.words):
-            if len(cache) > CACHED_WORDS:
-                cache.clear()
-        for p in set(pieces).difference(known):
-            known[p] = self._piece(p)
-        return b"".join([known[p] for p in pieces])
+        if len(self.words) > KEPT_WORDS:
+            self.words.clear()
+        return self.pieces.join(text.replace("\n", " ").split(" "))
 
 
 _ENCODERS: dict[int, WordEncoder] = {}

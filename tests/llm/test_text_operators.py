@@ -238,3 +238,22 @@ def test_stages_tell_rows_apart_that_share_an_id_or_have_none(spark, tmp_path):
     assert sorted(r.text for r in good.collect()) == sorted(t for _, t in [*rows, rows[0]])
     kept = sorted(r.text.removesuffix(" end") for r in stages.keep_one_of_each_group(spark, good, "").collect())
     assert kept == sorted({t.removesuffix(" end") for _, t in rows})
+
+
+def test_word_memory_is_bounded_by_bytes():
+    from panelcast.llm.word_cache import WordCache
+
+    cache = WordCache(str.encode, room=50_000, longest=20)
+    for i in range(3000):
+        words = ["the", f"w{i}", "x" * 2000 + str(i)]  # made-up words, a third of them without a blank for long
+        assert cache.join(words) == "".join(words).encode()
+    assert "the" in {**cache.recent, **cache.older} and len(cache.recent) + len(cache.older) < 700
+    assert max(map(len, {**cache.recent, **cache.older})) <= 20
+
+
+def test_round_trip_in_one_pass_equals_two(spark):
+    path = vocabulary("byte_bpe_50k.json")
+    docs = documents(spark, ODD_TEXTS)
+    one = bpe_automaton.encode_texts(docs, path, decoded_column="decoded")
+    two = bpe_automaton.decode_tokens(bpe_automaton.encode_texts(docs, path), path)
+    assert one.orderBy("doc_id").collect() == two.orderBy("doc_id").collect()
