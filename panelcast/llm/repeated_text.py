@@ -148,7 +148,7 @@ def _cut_out(texts: DataFrame, rivals: DataFrame, length: int) -> DataFrame:
     def cut(batches):
         for batch in batches:
             out = []
-            for row, text in enumerate(batch.column("text").to_pylist()):
+            for row, text in enumerate(batch.column("row").field("text").to_pylist()):
                 data = _bytes(text)
                 for start, size, anchor, count in zip(*(f.tolist() for f in _fields(batch, "marks", row))):
                     if count <= CROWDED:
@@ -165,13 +165,14 @@ def _cut_out(texts: DataFrame, rivals: DataFrame, length: int) -> DataFrame:
 
     def batch_of(batch, out):
         row, *columns = zip(*out)
-        place = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "nth")]
+        place = [batch.column("place").field(c).take(pa.array(row)) for c in ("doc_id", "nth")]
         types = [pa.int64()] * 4 + [pa.binary()]
         return pa.RecordBatch.from_arrays([*place, *map(pa.array, columns, types)], names)
 
     names = ["doc_id", "nth", "start", "size", "anchor", "twin", "bytes"]
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    joined = texts.join(_listed(rivals, "start", "size", "anchor", "rivals"), "place").select("doc_id", "nth", "text", "marks")
+    kind = texts.schema["place"].dataType["doc_id"].dataType.simpleString()
+    # whole rows, so that this join and the last one read one shuffle of the texts
+    joined = texts.join(_listed(rivals, "start", "size", "anchor", "rivals"), "place")
     return joined.mapInArrow(cut, f"doc_id {kind}, nth int, start bigint, size bigint, anchor bigint, twin bigint, bytes binary")
 
 
@@ -254,20 +255,18 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     placed = docs.select("doc_id", nth.alias("nth"), "text")
     judged = stored(_judge(_parse(placed, length)), "phrases")
     texts = docs.select(F.struct("doc_id", nth.alias("nth")).alias("place"), F.struct(*kept).alias("row"))
-    plain = texts.select("place", "place.doc_id", "place.nth", "row.text")
-    copies = _later_copies(_cut_out(plain, judged.filter("anchor is not null"), length), length)
+    copies = _later_copies(_cut_out(texts, judged.filter("anchor is not null"), length), length)
     marks = judged.filter("anchor is null").select("doc_id", "nth", "start", "size").unionAll(copies)
-    joined = texts.join(_listed(marks, "start", "size"), "place", "left").select("row.*", F.col("marks").alias("spans"))
-    schema = T.StructType([*joined.drop("spans").schema.fields])
+    joined = texts.join(_listed(marks, "start", "size"), "place", "left").select("row", "marks")
 
     def strip(batches):
         for batch in batches:
-            columns = [[], [], []]
-            for row, text in enumerate(batch.column(kept.index("text")).to_pylist()):
+            columns, rows = [[], [], []], batch.column("row")
+            for row, text in enumerate(rows.field("text").to_pylist()):
                 data = _bytes(text)
                 change = np.zeros(len(data) + 1, np.int32)
-                if batch.column("spans")[row].is_valid:
-                    start, size = _fields(batch, "spans", row)
+                if batch.column("marks")[row].is_valid:
+                    start, size = _fields(batch, "marks", row)
                     np.add.at(change, start, 1)
                     np.add.at(change, start + size + length - 1, -1)
                 gone = np.cumsum(change)[:-1] > 0
@@ -275,11 +274,12 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 for column, value in zip(columns, (len(data), [{"start": a, "end": b} for a, b in edges], data[~gone].tobytes())):
                     column.append(value)
             types = [pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.binary()]
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in range(len(kept))], *map(pa.array, columns, types)], [*kept, *made])
+            yield pa.RecordBatch.from_arrays([*[rows.field(c) for c in kept], *map(pa.array, columns, types)], [*kept, *made])
 
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
+    schema = docs.select(*kept).schema
     for name, kind in zip(made, (T.LongType(), span, T.BinaryType())):
-        schema = schema.add(name, kind)
+        schema = T.StructType([*schema.fields, T.StructField(name, kind)])
     return joined.mapInArrow(strip, schema)
 
 
