@@ -9,15 +9,17 @@ distance of two at most are kept and their edits verified.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import stored
 
-LETTER_RUN = r"[A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 BLOCK_WORDS = 3000
 _LOWER = str.maketrans({c: chr(c + 32) for c in range(65, 91)})
 
@@ -26,15 +28,13 @@ def count_words(docs: DataFrame, least_length: int = 5, least_count: int = 3) ->
     """(word, n) of the letter runs of all texts, A to Z lower-cased. Rare and short words are left out; null texts hold none."""
 
     def count(batches):
-        run, found = regex.compile(LETTER_RUN), {}
+        run, found = re.compile(f"{LETTER}{{{least_length},}}"), Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                for word in run.findall((text or "").translate(_LOWER)):
-                    if len(word) >= least_length:
-                        found[word] = found.get(word, 0) + 1
+                found.update(run.findall((text or "").translate(_LOWER)))
                 if len(found) > 300_000:
                     yield rows(found)
-                    found = {}
+                    found = Counter()
         yield rows(found)
 
     rows = lambda found: pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from ..session import new_work_dir
 from .plain_encoder import PlainEncoder
 from .tables import read, tokenizer_file
 
-ALIGNED = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+ALIGNED = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
+ROWS = 500  # handled at once in a task, as each may hold many tokens
 
 
 def group_sizes(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
@@ -68,8 +70,8 @@ class TokenPair:
         if not text:
             return [], [], [], []
         a, b = self.byte.encode(" " + text), self.piece.encode(text)
-        spell = lambda labels, ids: b"".join(map(labels.__getitem__, ids))
-        if not spell(self.byte.labels, a) == spell(self.labels, b) == b" " + text.encode():
+        # byte-level tokens always spell the text
+        if b"".join(map(self.labels.__getitem__, b)) != b" " + text.encode():
             return [], [], [], []
         a, b = np.array(a, np.int32), np.array(b, np.int32)
         return a, b, *group_sizes(*(np.cumsum(size[ids]).tolist() for size, ids in zip(self.sizes, (a, b))))
@@ -86,13 +88,8 @@ def _pair(shared) -> TokenPair:
     return _PAIRS[key]
 
 
-def _lists(rows) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.asarray(r, np.int32) for r in rows])))
-
-
 def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
-    """doc_id, the token ids of both tokenizers, and how many tokens of each side every group holds.
+    """doc_id, the token ids of both tokenizers, and how many tokens of each side every group holds (binary, 32-bit little-endian).
 
     ``a_ids`` are byte-level BPE ids of the text after a blank, as the piece tokenizer adds
     one itself; ``b_ids`` are its pieces. Special tokens' strings are ordinary text. Texts that are null or
@@ -106,22 +103,27 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     def align(batches):
         pair = _pair(shared)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for at in range(0, len(texts), 500):
-                lists = [_lists(c) for c in zip(*[pair.align(t or "") for t in texts[at : at + 500]])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 500), *lists], ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                found = zip(*[pair.align(t or "") for t in part.column(1).to_pylist()])
+                packed = [pa.array([np.asarray(x, "<i4").tobytes() for x in column], pa.binary()) for column in found]
+                yield pa.RecordBatch.from_arrays([part.column(0), *packed], ["doc_id", *ALIGNED])
 
-    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {ALIGNED}")
+    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, " + ", ".join(f"{c} binary" for c in ALIGNED))
 
 
-def _flat(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch.column(name).flatten().to_numpy()
+def _parts(batches):
+    """Each few rows of ``batches``, with their numbers one after the other and how many each row has."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            part = batch.slice(at, ROWS)
+            packed = [part.column(c).to_pylist() for c in ALIGNED]
+            yield part, *([np.frombuffer(b"".join(rows), "<i4").astype(np.int64) for rows in packed], [np.array([len(r) // 4 for r in rows]) for rows in packed])
 
 
-def _links(batch: pa.RecordBatch) -> np.ndarray:
-    """The tokens that end together, one pair a group, as ``a_id * 2**32 + b_id``; groups of a batch lie one after the other."""
-    last = lambda ids, sizes: _flat(batch, ids)[np.cumsum(_flat(batch, sizes)) - 1].astype(np.int64)
-    return (last("a_ids", "a_sizes") << 32) | last("b_ids", "b_sizes")
+def _links(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
+    """The tokens that end together, one pair a group, as ``a_id * 2**32 + b_id``."""
+    return (a[np.cumsum(a_sizes) - 1] << 32) | b[np.cumsum(b_sizes) - 1]
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -133,13 +135,13 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def count(batches):
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
-            new, n = np.unique(_links(batch), return_counts=True)
+        for _, numbers, _ in _parts(batches):
+            new, n = np.unique(_links(*numbers), return_counts=True)
             pairs, at = np.unique(np.concatenate((pairs, new)), return_inverse=True)
             counts = np.bincount(at, np.concatenate((counts, n)), len(pairs)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(counts)], ["a_id", "b_id", "n"])
 
-    found = aligned.select(*[c for c in aligned.columns if c != "doc_id"]).mapInArrow(count, "a_id bigint, b_id bigint, n bigint")
+    found = aligned.select(*ALIGNED).mapInArrow(count, "a_id bigint, b_id bigint, n bigint")
     return found.groupBy("a_id", "b_id").agg(F.sum("n").alias("n"))
 
 
@@ -163,18 +165,17 @@ def document_alignment(spark: SparkSession, data_dir: str, byte_path: str | None
 
     def describe(batches):
         pairs, n, best = shared.value
-        for batch in batches:
-            at = np.searchsorted(pairs, _links(batch))
+        for part, numbers, (n_a, n_b, n_groups, _) in _parts(batches):
+            at = np.searchsorted(pairs, _links(*numbers))
             sums = [np.concatenate(([0], np.cumsum(x[at], dtype=np.int64))) for x in (n, best)]
-            sizes = [np.diff(batch.column(c).offsets.to_numpy()) for c in ("a_ids", "b_ids", "a_sizes")]
-            ends = np.cumsum(sizes[2])
-            count_sum, n_best = (s[ends] - s[ends - sizes[2]] for s in sums)
-            columns = [sizes[0], sizes[1], sizes[2], sizes[2], n_best, count_sum]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *[pa.array(c.astype(np.int64)) for c in columns], pa.array(_spell(batch), pa.string())], names)
+            ends = np.cumsum(n_groups)
+            count_sum, n_best = (s[ends] - s[ends - n_groups] for s in sums)
+            digests = [sha256(x.encode()).hexdigest() if x else "" for x in _spell(*numbers, n_a + n_b)]
+            columns = [pa.array(c.astype(np.int64)) for c in (n_a, n_b, n_groups, n_groups, n_best, count_sum)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns, pa.array(digests, pa.string())], names)
 
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-    rows = aligned.mapInArrow(describe, f"doc_id {kind}, " + ", ".join(f"{c} bigint" for c in names[1:7]) + ", groups string")
-    return rows.select(*names[:7], F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return aligned.mapInArrow(describe, f"doc_id {kind}, " + ", ".join(f"{c} bigint" for c in names[1:7]) + ", groups_sha256 string")
 
 
 _MARKED: list[str] = []
@@ -186,13 +187,12 @@ def _marked(highest: int) -> list[str]:
     return _MARKED
 
 
-def _spell(batch: pa.RecordBatch) -> list[str]:
+def _spell(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray, n_tokens: np.ndarray) -> list[str]:
     """The groups of every row as ``a1,a2|b1;a3|b2,b3``.
 
     Each token is looked up with the mark behind it, a comma inside a group and another one at its
-    end, and all tokens of a batch take their places at once.
+    end, and all tokens of some rows take their places at once.
     """
-    a, b, a_sizes, b_sizes = (_flat(batch, c) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
     codes = np.zeros(len(a) + len(b), np.int64)
     a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
     a_last, b_last = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
@@ -200,5 +200,5 @@ def _spell(batch: pa.RecordBatch) -> list[str]:
     codes[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = 4 * a + a_last
     codes[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = 4 * b + 2 + b_last
     spelled = list(map(_marked(int(codes.max(initial=0))).__getitem__, codes.tolist()))
-    ends = np.cumsum(sum(np.diff(batch.column(c).offsets.to_numpy()) for c in ("a_ids", "b_ids"))).tolist()
+    ends = np.cumsum(n_tokens).tolist()
     return ["".join(spelled[x:y])[:-1] for x, y in zip([0, *ends], ends)]
