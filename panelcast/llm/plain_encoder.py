@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 
+import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -31,7 +32,7 @@ class PlainEncoder:
         self._steady.no_truncation()
         self._steady.no_padding()
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if _LONG_BLANK.search(text):
-            return self._steady.encode(text, add_special_tokens=False).ids
-        return self._fast.encode_ordinary(text)
+            return np.array(self._steady.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self._fast.encode_to_numpy(text, disallowed_special=())

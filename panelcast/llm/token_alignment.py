@@ -73,7 +73,7 @@ class TokenPair:
         # byte-level tokens always spell the text
         if b"".join(map(self.labels.__getitem__, b)) != b" " + text.encode():
             return [], [], [], []
-        a, b = np.array(a, np.int32), np.array(b, np.int32)
+        b = np.array(b, np.int32)
         return a, b, *group_sizes(*(np.cumsum(size[ids]).tolist() for size, ids in zip(self.sizes, (a, b))))
 
 
