@@ -9,19 +9,17 @@ tie; ``start`` to the section in which it starts.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from .bpe_automaton import WORD_PATTERN
+from .plain_encoder import PlainEncoder
 from .tables import read, tokenizer_file
 
 Section = tuple[str, int, int]
-_ENCODERS: dict[int, tuple[tiktoken.Encoding, np.ndarray]] = {}
+_ENCODERS: dict[int, tuple[PlainEncoder, np.ndarray]] = {}
 
 
 def opening_and_lines(text: str) -> list[Section]:
@@ -65,32 +63,30 @@ def count_by_section(lengths: np.ndarray, starts: np.ndarray, ends: np.ndarray,
     return np.bincount(owner, minlength=len(starts) + 1)
 
 
-def _encoder(shared) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding of a broadcast rank file and the length of each of its tokens, made once in each Python worker."""
+def _encoder(shared) -> tuple[PlainEncoder, np.ndarray]:
+    """The encoder of a broadcast tokenizer file and the length of each of its tokens, made once in each Python worker."""
     key = hash(shared.value)
     if key not in _ENCODERS:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, shared.value.splitlines())}
-        lengths = np.zeros(max(ranks.values()) + 1, np.int64)
-        lengths[list(ranks.values())] = [len(t) for t in ranks]
+        encoder = PlainEncoder(shared.value)
         _ENCODERS.clear()
-        _ENCODERS[key] = (tiktoken.Encoding("sections", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}), lengths)
+        _ENCODERS[key] = (encoder, np.array([len(t) for t in encoder.labels]))
     return _ENCODERS[key]
 
 
-def section_tokens(docs: DataFrame, ranks_path: str, sections: Callable[[str], list[Section]] = opening_and_lines, rule: str = "most") -> DataFrame:
+def section_tokens(docs: DataFrame, tokenizer_path: str, sections: Callable[[str], list[Section]] = opening_and_lines, rule: str = "most") -> DataFrame:
     """doc_id, ``section`` (its place in the text), ``kind``, ``start``, ``end`` and ``n_tokens`` of each section.
 
     ``sections`` names the sections of a text, ordered and apart. Tokens in none of them
     are counted in a row of kind ``rest`` without a span, so the counts of a text always
-    sum to its tokens. Null and empty texts give no rows; repeated rows repeat theirs. Only
+    sum to its tokens. A special token's string counts as ordinary text. Null and empty texts give no rows; repeated rows repeat theirs. Only
     doc_id and text of ``docs`` are read.
     """
-    with open(ranks_path, "rb") as file:
+    with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def count(batches):
-        encoding, lengths = _encoder(shared)
+        encoder, lengths = _encoder(shared)
         for batch in batches:
             rows, picks, totals = [], [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
@@ -98,7 +94,7 @@ def section_tokens(docs: DataFrame, ranks_path: str, sections: Callable[[str], l
                     continue
                 spans = sections(text)
                 edges = byte_offsets(text, np.array([s[1:] for s in spans], np.int64).reshape(-1, 2))
-                found = count_by_section(lengths[encoding.encode_ordinary(text)], edges[:, 0], edges[:, 1], rule)
+                found = count_by_section(lengths[encoder.encode(text)], edges[:, 0], edges[:, 1], rule)
                 whole = [*((n, *s) for n, s in enumerate(spans)), *([(None, "rest", None, None)] if found[-1] else [])]
                 rows += whole
                 totals.append(found[: len(whole)])
@@ -116,7 +112,7 @@ def section_tokens(docs: DataFrame, ranks_path: str, sections: Callable[[str], l
     return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, section int, kind string, start int, end int, n_tokens bigint")
 
 
-def document_sections(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+def document_sections(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Tokens of every line of ``documents``."""
-    ranks_path = ranks_path or tokenizer_file("byte_bpe_50k.tiktoken")
-    return section_tokens(read(spark, data_dir, "documents"), ranks_path)
+    tokenizer_path = tokenizer_path or tokenizer_file("byte_bpe_50k.json")
+    return section_tokens(read(spark, data_dir, "documents"), tokenizer_path)

@@ -154,8 +154,9 @@ def test_grammar_reads_any_slice():
 
 def test_section_counts_sum_to_the_tokens_of_the_text(spark):
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    texts = [t for t in ODD_TEXTS if not t or "<|" not in t]
-    got = token_counts.section_tokens(documents(spark, texts), vocabulary("byte_bpe_50k.tiktoken")).groupBy("doc_id").sum("n_tokens").collect()
+    library.encode_special_tokens = True
+    texts = [*ODD_TEXTS, "a" + " " * 2_000_000 + "b"]
+    got = token_counts.section_tokens(documents(spark, texts), vocabulary("byte_bpe_50k.json")).groupBy("doc_id").sum("n_tokens").collect()
     assert dict(map(tuple, got)) == {i: len(library.encode(t).ids) for i, t in enumerate(texts) if t}
 
 
