@@ -211,6 +211,20 @@ def minmax_scaled(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = M
     return out.select("cutoff", "id", *[F.col(c).cast("double").alias(c) for c in NETWORK_BINARY])
 
 
+def scaler_params(spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = MODEL_CUTOFFS) -> DataFrame:
+    """What each fold's scalers fit on its history: mean, population deviation, minimum and maximum of every scaled column.
+
+    All columns are reduced in one aggregate with a row per fold, which is then listed by column.
+    """
+    history = written_matrix(load_inputs(spark, data_dir), cutoffs).filter("split = 'history'")
+    fits = {"mean": F.avg, "deviation": F.stddev_pop, "minimum": F.min, "maximum": F.max}
+    params = [
+        F.struct(F.lit(c).alias("column_name"), *[fit(F.col(c).cast("double")).alias(name) for name, fit in fits.items()])
+        for c in NETWORK_CONTINUOUS + NETWORK_BINARY
+    ]
+    return history.groupBy("cutoff").agg(F.array(*params).alias("params")).select("cutoff", F.inline("params"))
+
+
 def network_matrix(inputs: PanelInputs, matrix: DataFrame) -> DataFrame:
     """The rows of a written model matrix packed as (cat, cont, bin) arrays for the embedding model."""
     facts = _all_facts(inputs)
@@ -323,6 +337,13 @@ SELECT CAST(cutoff AS INTEGER) AS cutoff, id, {cols} FROM mm JOIN st USING (cuto
 
 
 STANDARD_SCALE_SQL = _standard_scale_sql()
+SCALER_PARAMS_SQL = f"WITH mm AS ({model_matrix_sql(extended=True)})" + " UNION ALL ".join(
+    f"""
+SELECT cutoff, '{c}' AS column_name, avg({c}) AS mean, stddev_pop({c}) AS deviation,
+       CAST(min({c}) AS DOUBLE) AS minimum, CAST(max({c}) AS DOUBLE) AS maximum
+FROM mm WHERE split = 'history' GROUP BY cutoff"""
+    for c in NETWORK_CONTINUOUS + NETWORK_BINARY
+)
 MINMAX_SCALE_SQL = _minmax_scale_sql()
 
 
