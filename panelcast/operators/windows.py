@@ -13,15 +13,16 @@ Two kinds of frame are supported, both strictly before the current row:
   A group holding a third of all rows therefore never lands in one task
   as raw rows.
 
-Exact medians over pooled frames use ``percentile`` with a frequency column
-grouped by (group, target period): its buffer holds one counter per distinct
-value (not per row) and combines map-side.
+Exact medians over pooled frames are found by rank: counts per cell of the value
+range tell which few values can be the median of a frame.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,6 +147,36 @@ def pooled_period_table(
     return result
 
 
+# Cells between the lowest and highest period median of a group, in which its values are counted.
+MEDIAN_CELLS = 256
+
+
+def _median_places(periods: np.ndarray, cells: np.ndarray, counts: np.ndarray, windows: Sequence[int], until: int | None) -> pd.DataFrame:
+    """Where one group's lagged medians lie: per target period and window, the cell and the rank inside it.
+
+    An even count has two middle values and gives two rows. Running counts over
+    periods, subtracted, count the cells of any frame, so the table held here has
+    one row per period and one column per cell, however many rows the group has.
+    """
+    first, span = int(periods.min()), int(periods.max() - periods.min()) + 1
+    used, at = np.unique(cells, return_inverse=True)
+    table = np.zeros((span + 1, len(used)), dtype=np.int64)
+    np.add.at(table, (periods - first + 1, at), counts)
+    before = table.cumsum(axis=0)
+    last = first + span - 1 + max(windows)
+    targets = np.arange(first + 1, (last if until is None else min(last, until)) + 1)
+    found = []
+    for w in windows:
+        inside = before[np.minimum(targets - first, span)] - before[np.clip(targets - w - first, 0, span)]
+        running = np.pad(inside.cumsum(axis=1), ((0, 0), (1, 0)))
+        n = running[:, -1]
+        for rank, needed in (((n + 1) // 2, n > 0), (n // 2 + 1, (n > 0) & (n % 2 == 0))):
+            rows = np.flatnonzero(needed)
+            cell = (running[rows, 1:] < rank[rows, None]).sum(axis=1)
+            found.append((targets[rows], np.full(len(rows), w), used[cell], rank[rows] - running[rows, cell]))
+    return pd.DataFrame(dict(zip(("_t", "_w", "_cell", "_rank"), map(np.concatenate, zip(*found)))))
+
+
 def pooled_median_table(
     df: DataFrame,
     value: str,
@@ -157,25 +188,37 @@ def pooled_median_table(
 ) -> DataFrame:
     """Exact lagged medians per (group, target period) over periods ``[t - w, t - 1]``.
 
-    Rows are first counted per distinct (group, period, value); each count is
-    then copied to the ``max(w)`` later periods it can reach and reduced per
-    (group, target period) with ``percentile(value, 0.5, count)``, which
-    averages the middle pair for an even count. The work is spread over
-    (group, target period) keys, so one hot group is split across periods.
+    The median of several periods lies between their lowest and highest median.
+    That range of each group is cut into ``MEDIAN_CELLS`` cells, and values are
+    counted per (group, period, cell). These counts tell which cell holds the
+    middle of each frame, and at which rank; only the values of that cell are then
+    looked at. A value is so read for few target periods, not for all that it can
+    reach. Values outside the range share one cell on either side.
     """
     keys = list(keys)
-    top = int(max(windows))
-    counts = df.groupBy(*keys, time, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    reach = F.sequence(F.lit(1), F.lit(top))
-    spread = counts.select(*keys, time, "_v", "_c", F.explode(reach).alias("_d"))
-    spread = spread.withColumn("_t", F.col(time) + F.col("_d"))
-    if until is not None:
-        spread = spread.filter(F.col("_t") <= F.lit(int(until)))
-    aggs = [
-        F.percentile(F.when(F.col("_d") <= F.lit(int(w)), F.col("_v")), F.lit(0.5), F.col("_c")).alias(name("median", w))
-        for w in windows
-    ]
-    return spread.groupBy(*keys, F.col("_t").alias(time)).agg(*aggs)
+    windows = [int(w) for w in windows]
+    source = df if until is None else df.filter(F.col(time) < F.lit(int(until)))
+    counts = source.groupBy(*keys, time, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    middles = counts.groupBy(*keys, time).agg(F.percentile("_v", F.lit(0.5), F.col("_c")).alias("_m"))
+    ranges = middles.groupBy(*keys).agg(F.min("_m").alias("_low"), F.max("_m").alias("_high"))
+    step = F.coalesce(F.floor(F.try_divide(F.col("_v") - F.col("_low"), F.col("_high") - F.col("_low")) * MEDIAN_CELLS), F.lit(0))
+    cell = F.when(F.col("_v") < F.col("_low"), 0).when(F.col("_v") > F.col("_high"), MEDIAN_CELLS + 1).otherwise(1 + F.least(step, F.lit(MEDIAN_CELLS - 1)))
+    placed = counts.join(ranges, keys).select(*keys, time, "_v", "_c", cell.cast("int").alias("_cell"))
+    histogram = placed.groupBy(*keys, time, "_cell").agg(F.sum("_c").alias("_c"))
+
+    def places(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        found = _median_places(part[time].to_numpy(), part["_cell"].to_numpy(), part["_c"].to_numpy(), windows, until)
+        for k, v in zip(keys, key):
+            found[k] = v
+        return found
+
+    kinds = ", ".join(f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keys)
+    wanted = histogram.groupBy(*keys).applyInPandas(places, f"{kinds}, _t int, _w int, _cell int, _rank bigint")
+    reached = placed.join(wanted, [*keys, "_cell"]).filter((F.col(time) < F.col("_t")) & (F.col(time) >= F.col("_t") - F.col("_w")))
+    ascending = Window.partitionBy(*keys, "_cell", "_t", "_w", "_rank").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    picked = reached.withColumn("_upto", F.sum("_c").over(ascending)).filter(F.col("_rank").between(F.col("_upto") - F.col("_c") + 1, F.col("_upto")))
+    medians = [F.avg(F.when(F.col("_w") == w, F.col("_v"))).alias(name("median", w)) for w in windows]
+    return picked.groupBy(*keys, F.col("_t").alias(time)).agg(*medians)
 
 
 def attach_period_table(df: DataFrame, table: DataFrame, keys: Sequence[str], time: str = "week") -> DataFrame:
