@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.scalar import log_value, relative_discount, safe_ratio, seasonal_index
-from ..operators.grids import DEMAND_KEY_SETS, GRID_STATS, GRID_WINDOWS, PRICE_KEY_SETS, SERIES_KEYS, Feature, fold_grid, full_grid
+from ..operators.correlation import pairwise_correlation
+from ..operators.grids import DEMAND_KEY_SETS, GRID_STATS, GRID_WINDOWS, PRICE_KEY_SETS, SERIES_KEYS, Feature, fold_grid, full_grid, history_features
 from ..operators.joins import enrich_dimensions
 from ..operators.panel import BACKTEST_CUTOFFS, FINAL_CUTOFF
 from ..operators.snapshots import last_value_table, snapshot_table
 from ..operators.windows import carryover_mean, lag_value, period_gap, pooled_rolling, rolling_rows, series_diff
+from ..session import new_work_dir
 from .inputs import FACTS_CTE_SQL, PanelInputs, load_inputs
 
 WINDOWS = GRID_WINDOWS
@@ -276,6 +278,8 @@ def scaled_price_change(spark, data_dir, cutoff: int = FINAL_CUTOFF):
 
 DEMAND_FEATURES = full_grid(DEMAND_KEY_SETS, GRID_STATS, GRID_WINDOWS, value="_x_orders")
 PRICE_FEATURES = full_grid(PRICE_KEY_SETS, GRID_STATS, GRID_WINDOWS, suffix="_price", value="_x_price")
+SPREAD_KEY_SETS = (("center_id",), ("center_id", "category"))
+SPREAD_FEATURES = full_grid(SPREAD_KEY_SETS, SPREAD_STATS, GRID_WINDOWS, value="_x_orders")
 
 
 def keyed_history(inputs: PanelInputs) -> DataFrame:
@@ -310,6 +314,25 @@ def price_feature_grid(spark, data_dir, cutoff: int = FINAL_CUTOFF):
     return grid.select("id", "split", *[f.name for f in PRICE_FEATURES])
 
 
+def pooled_spread_grid(spark, data_dir, cutoff: int = FINAL_CUTOFF):
+    """Deviation, minimum and maximum of log orders over a center, and over a center and category."""
+    grid = feature_grid(load_inputs(spark, data_dir), [cutoff], SPREAD_FEATURES)
+    return grid.select("id", "split", *[f.name for f in SPREAD_FEATURES])
+
+
+def feature_correlation(spark, data_dir, cutoff: int = 130):
+    """Correlation of every pair of the rolling features and log orders, over the history before ``cutoff``.
+
+    Strongly correlated features say the same twice; this names them.
+    """
+    inputs = load_inputs(spark, data_dir)
+    features = DEMAND_FEATURES + PRICE_FEATURES
+    rows = history_features(keyed_history(inputs).filter(F.col("week") < cutoff), features, until=cutoff - 1)
+    path = f"{new_work_dir(spark, 'rolling_features')}/rows"
+    rows.select(*[f.name for f in features], F.col("_x_orders").alias("log_orders")).write.parquet(path)
+    return pairwise_correlation(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states its job's result over views named after the input
 # tables; ``ln(1 + v)`` stands for log1p, which DuckDB lacks.
@@ -498,7 +521,7 @@ SELECT u.id, CASE WHEN u.p = 0 THEN NULL ELSE d.diff / u.p END AS price_diff FRO
 SCALED_PRICE_CHANGE_SQL = scaled_price_change_sql()
 
 
-def grid_sql(value_expr: str, key_sets, suffix: str, cutoff: int = FINAL_CUTOFF) -> str:
+def grid_sql(value_expr: str, key_sets, suffix: str, cutoff: int = FINAL_CUTOFF, stats=GRID_STATS) -> str:
     """DuckDB SQL of a feature grid at one cutoff: rolling for history rows, frozen for horizon rows."""
     hist_cols, snaps, hor_cols = [], [], []
     for keys in key_sets:
@@ -506,7 +529,7 @@ def grid_sql(value_expr: str, key_sets, suffix: str, cutoff: int = FINAL_CUTOFF)
         label = "_".join(keys)
         sname = f"s_{label}"
         aggs = []
-        for s in GRID_STATS:
+        for s in stats:
             for w in WINDOWS:
                 name = f"{label}_{s}{w}{suffix}"
                 if keys == SERIES:
@@ -537,3 +560,4 @@ SELECT z.id, 'horizon' AS split, {", ".join(hor_cols)} FROM z {joins}
 
 DEMAND_FEATURE_GRID_SQL = grid_sql("ln(1 + num_orders)", DEMAND_KEY_SETS, "")
 PRICE_FEATURE_GRID_SQL = grid_sql("ln(1 + checkout_price)", PRICE_KEY_SETS, "_price")
+POOLED_SPREAD_GRID_SQL = grid_sql("ln(1 + num_orders)", SPREAD_KEY_SETS, "", stats=SPREAD_STATS)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.scalar import nan_to_null
+from ..operators.joins import enrich_dimensions
 from ..session import new_work_dir, prepare_session
+from ..sources.csv_files import read_headed_csv
 from ..sources.csv_lines import checked_records, quarantined, text_records, typed_records
-from ..sources.tables import FACT_COLUMNS, read_table
+from ..sources.tables import FACT_COLUMNS, SCHEMAS, read_table
 
 SCAN_COLUMNS = ["id", "week", "center_id", "meal_id", "num_orders"]
 
@@ -50,6 +53,23 @@ def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
+def panel_from_files(spark: SparkSession, history: str, horizon: str, meals: str, centers: str) -> DataFrame:
+    """One typed panel from the paths of the four source CSV files.
+
+    Facts of both files are stacked, with ``num_orders`` NULL on horizon rows, and get the
+    attributes of their meal and center, NULL where a key is unknown. The order of
+    columns and rows in the files doesn't matter.
+    """
+    prepare_session(spark)
+    facts = T.StructType([f for f in SCHEMAS["weekly_demand"] if f.name in FACT_COLUMNS])
+    requests = T.StructType([f for f in facts if f.name != "num_orders"])
+    panel = read_headed_csv(spark, history, facts).unionByName(read_headed_csv(spark, horizon, requests), allowMissingColumns=True)
+    meal_rows = read_headed_csv(spark, meals, SCHEMAS["meal_info"])
+    center_rows = read_headed_csv(spark, centers, SCHEMAS["center_info"])
+    attributes = [c for c in meal_rows.columns + center_rows.columns if c not in FACT_COLUMNS]
+    return enrich_dimensions(panel, meal_rows, center_rows).select(*FACT_COLUMNS, *attributes)
+
+
 MERGED_COLUMNS = [*FACT_COLUMNS, "arrived_at", "source"]
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_single_csv(spark: SparkSession, df: DataFrame, path: str) -> str:
+def write_single_csv(spark: SparkSession, df: DataFrame, path: str, **options: str | bool) -> str:
+    """Write ``df`` as the headed file ``path``; ``options`` are those of Spark's CSV writer."""
     parts_dir = f"{path}.parts"
-    df.write.mode("overwrite").option("header", False).csv(parts_dir)
+    df.write.mode("overwrite").options(**options).option("header", False).csv(parts_dir)
     jvm = spark._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
