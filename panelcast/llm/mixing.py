@@ -74,13 +74,14 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
-def fit_rates(rows: DataFrame, targets: np.ndarray, most: float = 1.0, rounds: int = 25, close: float = 0.002) -> list[np.ndarray]:
+def fit_rates(rows: DataFrame, targets: np.ndarray, most: float = 1.0, rounds: int = 25, close: float = 0.01) -> list[np.ndarray]:
     """Gradient steps that bring the expected tokens of each domain to ``targets``.
 
     ``rows`` hold ``n_tokens`` and ``posteriors``. Each round sums rate * tokens *
     posterior over all rows on the executors; one number per domain comes back. Errors are
     taken relative to the domain's tokens at rate 1, for which a step of 1 cannot diverge.
-    It ends when no domain is off by more than ``close`` of all tokens, or no longer nears.
+    It ends when no domain is off by more than ``close`` of its own target, however rare it
+    is, or when a round lowers the squared error by less than a hundredth.
     """
     width, steps, whole, before = len(targets), [], None, math.inf
     for _ in range(rounds + 1):
@@ -96,10 +97,10 @@ def fit_rates(rows: DataFrame, targets: np.ndarray, most: float = 1.0, rounds: i
         for k, tokens in sums.collect():
             got[k] = tokens
         whole = np.maximum(got, 1.0) if whole is None else whole
-        off = float(np.abs(got - targets).max() / whole.sum())
-        if off <= close or before - off < close / 50 or len(steps) == rounds:
+        error = float(((got - targets) ** 2 / whole).sum())
+        if (np.abs(got - targets) <= close * np.maximum(targets, 1.0)).all() or error > 0.99 * before or len(steps) == rounds:
             break
-        before = off
+        before = error
         steps.append((got - targets) / whole)
     return steps
 

@@ -61,9 +61,11 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``docs`` are not read, so their names cannot clash.
 
     ``n_repeat_words`` counts the words that lie in a three-word window found at
-    least twice in the text. Each window is one long, its hash above its position;
-    in sorted order equal neighbours give the repeated positions, and the gaps
-    between those give the words covered, so a long text costs n log n.
+    least twice in the text. Each window is one long, its hash above its position; in
+    sorted order equal windows are neighbours, whose words are compared where the
+    hashes match. The gaps between the repeated positions give the words covered, so
+    a long text costs n log n. A neighbour's neighbour is compared too, as a
+    window of another text may share the hash and lie between two equal ones.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"))
@@ -92,10 +94,17 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.sequence(F.lit(0), F.size("words") - 3),
         lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)).bitwiseAND(F.col("hash_bits")).bitwiseOR(i),
     )
-    rows = rows.select(*kept, "hash_bits", F.when(F.size("words") > 3, F.sort_array(window)).alias("windows"))
+    rows = rows.select(*kept, "hash_bits", "words", F.when(F.size("words") > 3, F.sort_array(window)).alias("windows"))
     hashed = lambda x: x.bitwiseAND(F.col("hash_bits"))
-    near = lambda k: F.coalesce(hashed(F.get("windows", k)), F.lit(0))
-    again = F.filter("windows", lambda x, k: (hashed(x) == near(k + 1)) | (hashed(x) == near(k - 1)))
+    place = lambda x: x.bitwiseAND(F.bitwise_not(F.col("hash_bits"))).cast("int")
+
+    def equal(x: Column, other: Column) -> Column:
+        found = hashed(x) == hashed(other)
+        for i in range(3):
+            found = found & (F.get("words", place(x) + i) == F.get("words", place(other) + i))
+        return F.coalesce(found, F.lit(False))
+
+    again = F.filter("windows", lambda x, k: equal(x, F.get("windows", k + 1)) | equal(x, F.get("windows", k - 1)) | equal(x, F.get("windows", k + 2)) | equal(x, F.get("windows", k - 2)))
     rows = rows.select(*kept, F.sort_array(F.transform(again, lambda x: x.bitwiseAND(F.bitwise_not(F.col("hash_bits"))))).alias("at"))
     covered = F.transform("at", lambda p, k: F.when(k == 0, 3).otherwise(F.least(F.lit(3), p - F.get("at", k - 1))))
     total = F.coalesce(F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(0).cast("long"))
