@@ -1,7 +1,10 @@
 """The panel from source files depends on header names only, not on the order of columns or rows."""
 
+from datetime import datetime
+
 import pytest
 
+from panelcast.plans import prep
 from panelcast.plans.ingest import panel_from_files
 from panelcast.sources.csv_files import read_headed_csv
 from panelcast.sources.tables import SCHEMAS
@@ -44,3 +47,20 @@ def test_missing_or_repeated_column_is_named(spark, tmp_path):
 def test_file_with_a_header_only(spark, tmp_path):
     paths = _write(tmp_path, meals="meal_id,category,cuisine\n")
     assert read_headed_csv(spark, paths["meals"], SCHEMAS["meal_info"]).collect() == []
+
+
+def test_exported_folds_are_compressed_and_keep_their_header(spark, tmp_path):
+    day = datetime(2024, 1, 1)
+    rows = {
+        "weekly_demand": {"id": 1, "week": 120, "center_id": 7, "meal_id": 3, "emailer_for_promotion": 0, "homepage_featured": 0, "num_orders": 5.0, "loaded_at": day},
+        "demand_requests": {"id": 2, "week": 146, "center_id": 7, "meal_id": 3, "emailer_for_promotion": 0, "homepage_featured": 0, "loaded_at": day},
+        "meal_info": {"meal_id": 3, "category": "soup", "cuisine": "thai"},
+        "center_info": {"center_id": 7, "city_code": 20, "region_code": 5, "center_type": "A"},
+    }
+    for name, row in rows.items():
+        spark.createDataFrame([row], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    back = prep.csv_fold_export(spark, str(tmp_path))
+    files = back.inputFiles()
+    assert sorted((r.cutoff, r.id, r.split) for r in back.collect()) == [(110, 1, "horizon"), (120, 1, "horizon"), (130, 1, "history"), (146, 1, "history"), (146, 2, "horizon")]
+    assert files and all(name.endswith(".csv.gz") for name in files)
+    assert spark.read.text(files[0]).first().value.startswith("id,week,center_id,meal_id,")
