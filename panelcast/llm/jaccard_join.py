@@ -14,8 +14,8 @@ finds all such groups without comparing unlike sets:
 
 Parts rather than single elements keep the lists short without counting every
 n-gram of the corpus first. There are more positions than may differ, by a spare
-number, so linked sets are equal in more parts than that. A set that shares fewer of its
-lists with others, as when it only has a passage in common with them, is left out.
+number, so linked sets are equal in more parts than that. Two sets that share fewer of their
+lists, as when they only have a passage in common, are not compared.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from .components import connected_components
 from .tables import read, stored
 
 MOST_ASKED = 4096
+LONG_LIST = 32  # sets in an index list beyond which its pairs are not counted
 SIZE_CLASS = 1.5  # ratio of the largest to the smallest size in a class
 BLOCK_ELEMENTS = 400_000  # elements of the sets that one task compares with as many others
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -127,13 +128,32 @@ def _index_lists(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _candidate_links(lists: DataFrame) -> DataFrame:
-    """(a, b): links that join all sets of a list, for lists of sets that share enough of theirs."""
+    """(a, b): links that join all sets which may be linked, as they share enough of their lists.
+
+    Pairs are counted in lists of at most ``LONG_LIST`` sets, so their number grows with the
+    lists. How many long lists two sets share is not counted, but at most as many as either is in.
+    Only sets that could share enough lists in long ones alone are linked with all others of
+    their kind there. So a passage that many texts quote doesn't join them into one group.
+    """
     in_list = Window.partitionBy("part")
     lead = F.first_value("key").over(in_list.orderBy("key"))
     shared = lists.withColumn("least", F.min("key").over(in_list)).withColumn("most", F.max("key").over(in_list)).filter("least != most")
-    shared = stored(shared.select("part", "key", "ask").distinct(), "shared-lists")
-    enough = shared.groupBy("key", "ask").count().filter(F.col("count") >= F.col("ask") % MOST_ASKED).select("key", "ask")
-    return shared.join(enough, ["key", "ask"]).select(F.col("key").alias("a"), lead.alias("b")).filter("a != b").distinct()
+    shared = shared.select("part", "key", "ask").distinct().withColumn("long", F.count("*").over(in_list) > LONG_LIST)
+    shared = stored(shared, "shared-lists")
+    asked = F.col("ask") % MOST_ASKED
+    enough = shared.groupBy("key", "ask").agg(F.count("*").alias("n"), F.count_if("long").alias("n_long")).filter(F.col("n") >= asked)
+    shared = shared.join(enough.select("key", "ask", "n_long"), ["key", "ask"])
+    crowded = shared.filter(F.col("long") & (F.col("n_long") >= asked)).select(F.col("key").alias("a"), lead.alias("b")).filter("a != b")
+    short = shared.filter("not long").groupBy("part").agg(F.collect_list(F.struct("key", "ask", "n_long")).alias("sets"))
+    pairs = short.select("sets", F.posexplode("sets").alias("at", "one")).select("one", F.explode(F.slice("sets", F.lit(1), F.col("at"))).alias("other"))
+    pairs = pairs.select(
+        F.greatest("one.key", "other.key").alias("a"),
+        F.least("one.key", "other.key").alias("b"),
+        F.greatest("one.ask", "other.ask").alias("ask"),
+        F.least("one.n_long", "other.n_long").alias("n_long"),
+    )
+    close = pairs.groupBy("a", "b", "ask", "n_long").count().filter(F.col("count") + F.col("n_long") >= asked)
+    return close.select("a", "b").unionAll(crowded).distinct()
 
 
 def _sizes(docs: DataFrame, words: int) -> DataFrame:
