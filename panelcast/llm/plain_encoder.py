@@ -20,9 +20,9 @@ class PlainEncoder:
 
     def __init__(self, tokenizer_json: str):
         letters = byte_letters()
-        special = {t["content"] for t in json.loads(tokenizer_json)["added_tokens"]}
-        vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+        parsed = json.loads(tokenizer_json)
+        special = {t["content"] for t in parsed["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
         self.labels = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.labels[i] = token

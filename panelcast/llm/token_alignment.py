@@ -28,6 +28,15 @@ ALIGNED = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 ROWS = 500  # handled at once in a task, as each may hold many tokens
 
 
+def _few_rows_at_once(spark: SparkSession) -> SparkSession:
+    """A session whose Python steps take ``ROWS`` rows at a time; the caller's own settings stay."""
+    session = spark.newSession()
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(name, spark.conf.get(name))
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS))
+    return session
+
+
 def group_sizes(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     """Tokens of each side in every group, from the ascending end offsets of both; their last ends are equal."""
     i, j, n, a_sizes, b_sizes = 0, 0, len(a), [], []
@@ -150,6 +159,7 @@ def document_alignment(spark: SparkSession, data_dir: str, byte_path: str | None
 
     ``n_best`` counts the links to the byte-level token that most often ends with the piece at hand.
     """
+    spark = _few_rows_at_once(spark)
     docs = read(spark, data_dir, "documents")
     aligned = align_tokens(docs, byte_path or tokenizer_file("byte_bpe_50k.json"), piece_path or tokenizer_file("piece_bpe_32k.model"))
     path = f"{new_work_dir(spark, 'token-alignment')}/rows"
