@@ -27,3 +27,4 @@ def test_rolling_rows_over_many_batches(spark):
         for stat in STATS:
             expected = rows.groupby("series").x.transform(lambda x: getattr(x.rolling(w, min_periods=1), stat)().shift(1))
             np.testing.assert_allclose(found[f"{stat}{w}"], expected, atol=1e-7)
+    assert (found.std5[rows.series == 3].dropna() == 0).all()
