@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 
+from panelcast.operators import windows
 from panelcast.operators.correlation import pairwise_correlation
 from panelcast.operators.windows import pooled_median_table
 
@@ -47,3 +48,19 @@ def test_correlation_uses_the_rows_that_both_columns_fill(spark):
 def test_correlation_of_an_empty_table(spark):
     found = pairwise_correlation(spark.createDataFrame([], "x double, y int")).collect()
     assert [tuple(r) for r in found] == [("x", "y", 0, None)]
+
+
+def test_pooled_statistics_of_small_and_crowded_groups(spark, monkeypatch):
+    monkeypatch.setattr(windows, "CROWDED_ROWS", 1000)
+    rng = np.random.default_rng(8)
+    rows = pd.DataFrame({"a": rng.choice(["hot", "b", "c"], 3000, p=[0.7, 0.2, 0.1]), "b": rng.choice([1, 2, 3], 3000, p=[0.8, 0.1, 0.1])})
+    rows = rows.assign(week=rng.integers(1, 40, 3000), x=rng.normal(5, 1, 3000)).mask(rng.random((3000, 4)) < [0, 0.01, 0, 0.1])
+    table = spark.createDataFrame(rows).selectExpr("a", "int(nanvl(b, null)) b", "int(week) week", "nanvl(x, null) x")
+    assert [tuple(r) for r in windows.crowded_groups(table, ["a", "b"]).collect()] == [("hot", 1)]
+    found = windows.pooled_period_table(table, "x", ["a", "b"], [1, 5, 30], ["mean", "median"]).toPandas().set_index(["a", "b", "week"])
+    assert found.index.is_unique
+    for (a, b), part in rows.groupby(["a", "b"]):
+        for week in part.week.unique():
+            for w in (1, 5, 30):
+                frame = part.x[(part.week < week) & (part.week >= week - w)]
+                np.testing.assert_allclose(found.loc[(a, b, week), [f"mean{w}", f"median{w}"]].astype(float), [frame.mean(), frame.median()])
