@@ -45,6 +45,19 @@ def test_correlation_uses_the_rows_that_both_columns_fill(spark):
             assert abs(r - np.corrcoef(both[a], both[b])[0, 1]) < 1e-7
 
 
+def test_correlation_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    rows = spark.range(500).selectExpr("double(id) a", "double(id % 7) b").mapInPandas(counted, "a double, b double")
+    assert [r.n_rows for r in pairwise_correlation(rows).collect()] == [500]
+    assert read.value == 500
+
+
 def test_correlation_of_an_empty_table(spark):
     found = pairwise_correlation(spark.createDataFrame([], "x double, y int")).collect()
     assert [tuple(r) for r in found] == [("x", "y", 0, None)]
