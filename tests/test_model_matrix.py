@@ -38,7 +38,7 @@ def test_folds_copy_history_rows_without_joining_them_by_id(spark, capsys):
     assert "Join [" in plan and not re.search(r"Join \[[^\]]*\bid#", plan)
 
 
-@pytest.mark.parametrize("job, rows", [("standard_scaled", 7), ("scaler_params", 26)])
+@pytest.mark.parametrize("job, rows", [("standard_scaled", 7), ("scaler_params", 26), ("network_input_matrix", 7)])
 def test_scaled_inputs_need_no_copy_of_the_matrix(spark, monkeypatch, job, rows):
     folders = []
     for module in (inputs, matrix):
